@@ -14,9 +14,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables, saved models and streaming checkpoints live under it,
-    so they survive the loss of any executor. Raises when it is not set.
+    so they survive the loss of any executor. Falls back to a checkpoint folder
+    set on the context; raises when neither is set.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every node can reach"
