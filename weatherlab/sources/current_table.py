@@ -52,7 +52,7 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def upsert_current(spark: SparkSession, landed: DataFrame, table_path: str) -> DataFrame:
     """Merge landed rows into the current table; returns the touched (year, month) pairs."""
-    incoming = with_partitions(current_observations(landed))
+    incoming = with_partitions(current_observations(landed)).persist()
     touched = incoming.select(*PARTITION_COLUMNS).distinct()
     if path_exists(spark, table_path):
         stored = read_current_table(spark, table_path).join(touched, PARTITION_COLUMNS, "left_semi")
@@ -71,6 +71,8 @@ def upsert_current(spark: SparkSession, landed: DataFrame, table_path: str) -> D
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_path)
     )
+    # The touched months are bounded by the calendar (one row per month of the span).
     months = spark.read.parquet(staging).select(*PARTITION_COLUMNS).distinct().collect()
     remove_own_folder(spark, staging)
+    incoming.unpersist()
     return spark.createDataFrame([tuple(r) for r in months], "year int, month int")
