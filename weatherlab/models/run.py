@@ -92,13 +92,26 @@ class EtRun:
         return run_summary(self)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for model fitting.
+
+    A small table read back from storage can land in a single partition,
+    which would fit every tree on one core; large inputs already have many
+    partitions and are left as they are (the check reads no data).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def start_run(spark: SparkSession, feature_rows: DataFrame, folder: str) -> EtRun:
     """Store the split feature rows under ``folder``, fit and save the three models,
     and score them on the validation rows."""
     rows_path = os.path.join(folder, "feature_rows")
     training.with_split(feature_rows).write.mode("overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
-    train = rows.where(F.col("is_training")).drop("is_training")
+    train = spread(rows.where(F.col("is_training")).drop("is_training"))
     valid = rows.where(~F.col("is_training")).drop("is_training")
     train.persist()
     try:

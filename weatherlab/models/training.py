@@ -77,8 +77,21 @@ def fit_linear(train: DataFrame) -> PipelineModel:
 
 
 def fit_random_forest(train: DataFrame) -> PipelineModel:
-    """100 trees of depth 10, seed 42."""
-    rf = RandomForestRegressor(featuresCol="features", labelCol=ET_LABEL, numTrees=100, maxDepth=10, seed=42)
+    """100 trees of depth 10, seed 42.
+
+    Deep trees split many nodes per level: caching node ids and a larger node
+    group per pass cut the passes over the data without changing the model's
+    parameters.
+    """
+    rf = RandomForestRegressor(
+        featuresCol="features",
+        labelCol=ET_LABEL,
+        numTrees=100,
+        maxDepth=10,
+        seed=42,
+        cacheNodeIds=True,
+        maxMemoryInMB=1024,
+    )
     return _pipeline(rf).fit(train)
 
 
