@@ -6,11 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
+# Characters treated as surrounding white space.
+WHITE_SPACE = " \t\n\r\f"
 
 
 def strip_ws(text: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line ends)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def clean_line(line: Column) -> Column:

@@ -50,12 +50,20 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*CURRENT_COLUMNS, *PARTITION_COLUMNS)
 
 
-def upsert_current(spark: SparkSession, landed: DataFrame, table_path: str) -> DataFrame:
-    """Merge landed rows into the current table; returns the touched (year, month) pairs."""
+def upsert_current(spark: SparkSession, landed: DataFrame, table_path: str) -> list[tuple[int, int]]:
+    """Merge landed rows into the current table; returns the touched (year, month) pairs.
+
+    The touched months are bounded by the calendar (one per month of the span),
+    so they are gathered on the driver and prune the stored partitions at
+    planning time.
+    """
     incoming = with_partitions(current_observations(landed)).persist()
-    touched = incoming.select(*PARTITION_COLUMNS).distinct()
+    months = [tuple(r) for r in incoming.select(*PARTITION_COLUMNS).distinct().collect()]
+    if not months:
+        incoming.unpersist()
+        return []
     if path_exists(spark, table_path):
-        stored = read_current_table(spark, table_path).join(touched, PARTITION_COLUMNS, "left_semi")
+        stored = read_current_table(spark, table_path).where(touched_filter(months))
         merged = with_partitions(
             current_observations(stored.drop(*PARTITION_COLUMNS).unionByName(incoming.drop(*PARTITION_COLUMNS)))
         )
@@ -71,8 +79,12 @@ def upsert_current(spark: SparkSession, landed: DataFrame, table_path: str) -> D
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_path)
     )
-    # The touched months are bounded by the calendar (one row per month of the span).
-    months = spark.read.parquet(staging).select(*PARTITION_COLUMNS).distinct().collect()
     remove_own_folder(spark, staging)
     incoming.unpersist()
-    return spark.createDataFrame([tuple(r) for r in months], "year int, month int")
+    return months
+
+
+def touched_filter(months: list[tuple[int, int]]):
+    """Predicate on the partition columns selecting the given (year, month) pairs."""
+    keys = [y * 100 + m for y, m in months]
+    return (F.col("year") * 100 + F.col("month")).isin(keys) & F.col("year").isin(sorted({y for y, _ in months}))
