@@ -62,28 +62,36 @@ def upsert_current(spark: SparkSession, landed: DataFrame, table_path: str) -> l
     if not months:
         incoming.unpersist()
         return []
-    if path_exists(spark, table_path):
-        stored = read_current_table(spark, table_path).where(touched_filter(months))
-        merged = with_partitions(
-            current_observations(stored.drop(*PARTITION_COLUMNS).unionByName(incoming.drop(*PARTITION_COLUMNS)))
-        )
-    else:
-        merged = incoming
-    staging = os.path.join(table_path, f"_staging-{uuid.uuid4().hex[:12]}")
-    merged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .select(*CURRENT_COLUMNS, *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(table_path)
+    if not path_exists(spark, table_path):
+        _write_months(incoming, table_path, dynamic=False)
+        incoming.unpersist()
+        return months
+    stored = read_current_table(spark, table_path).where(touched_filter(months))
+    merged = with_partitions(
+        current_observations(stored.drop(*PARTITION_COLUMNS).unionByName(incoming.drop(*PARTITION_COLUMNS)))
     )
+    staging = os.path.join(table_path, f"_staging-{uuid.uuid4().hex[:12]}")
+    _write_months(merged, staging, dynamic=False)
+    # Staged files already hold one month each, so the copy needs no regrouping.
+    _write_months(spark.read.parquet(staging), table_path, dynamic=True, regroup=False)
     remove_own_folder(spark, staging)
     incoming.unpersist()
     return months
 
 
+def _write_months(df: DataFrame, path: str, dynamic: bool, regroup: bool = True) -> None:
+    """Write partitioned by (year, month). The rebalance hint lets adaptive execution
+    group rows by month into files of a sensible size: small months are not split
+    over every task, and a huge month is split over several."""
+    rows = df.select(*CURRENT_COLUMNS, *PARTITION_COLUMNS)
+    if regroup:
+        rows = rows.hint("rebalance", *PARTITION_COLUMNS)
+    writer = rows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def touched_filter(months: list[tuple[int, int]]):
     """Predicate on the partition columns selecting the given (year, month) pairs."""
     keys = [y * 100 + m for y, m in months]
