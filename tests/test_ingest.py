@@ -14,7 +14,6 @@ from weatherlab.operators.climate import DISTRICT_MONTHLY_REPORT_SQL
 from weatherlab.plans import ingest as plans
 from weatherlab.sources import delivered, files
 from weatherlab.sources.current_table import read_current_table, upsert_current
-from weatherlab.sources.tables import read_delivered_lines
 
 ORACLE_CASES = [
     (plans.ingest_weather_files, delivered.INGEST_WEATHER_FILES_SQL),
@@ -146,17 +145,29 @@ def test_report_parser_accepts_either_unit(spark):
     assert got == [("A - B", "2020-03", 10.5, -1.25), ("Alpha", "2020-04", 3.0, 29.0)]
 
 
-def test_register_catalog_twice(spark, sf0001):
-    lines = read_delivered_lines(spark, sf0001)
+def test_register_catalog_twice(spark):
     from weatherlab.sources.catalog import register_weather_catalog
 
+    # Made-up delivered files: a location file and a weather file with a header each.
     root = tempfile.mkdtemp(prefix="catalog-")
-    first = [tuple(r) for r in register_weather_catalog(spark, lines, root, "weather_test_db").collect()]
-    second = [tuple(r) for r in register_weather_catalog(spark, lines, root, "weather_test_db").collect()]
+    os.makedirs(os.path.join(root, "locations", "a"))
+    os.makedirs(os.path.join(root, "weather", "a"))
+    with open(os.path.join(root, "locations", "a", "locations.csv"), "w", encoding="utf-8") as fh:
+        fh.write("location_id,latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation,city_name\n")
+        fh.write("1,10.5,93.1,100,21600,Etc/GMT-6,600,Alpha\n")
+    with open(os.path.join(root, "weather", "a", "export.csv"), "w", encoding="utf-8") as fh:
+        fh.write(HEADER.lstrip("\ufeff") + "\n")
+        fh.write(data_line() + "\n")
+        fh.write(data_line(measure="abc") + "\n")
+    args = (os.path.join(root, "locations"), os.path.join(root, "weather"), "weather_test_db")
+    first = [tuple(r) for r in register_weather_catalog(spark, *args).collect()]
+    second = [tuple(r) for r in register_weather_catalog(spark, *args).collect()]
     assert first == second == [("weather_test_db", "locations", True), ("weather_test_db", "weather_raw", True)]
-    assert spark.table("weather_test_db.locations").where("location_id IS NOT NULL").count() > 0
+    assert [tuple(r) for r in spark.table("weather_test_db.locations").select("location_id", "city_name").collect()] == [(1, "Alpha")]
+    raw = spark.table("weather_test_db.weather_raw").orderBy("temp_max").collect()
+    assert [r.date_str for r in raw] == ["3/1/2020", "3/1/2020"] and raw[0].temp_max is None and raw[1].temp_max == 30.5
     spark.sql("DROP TABLE weather_test_db.locations")
-    assert os.listdir(os.path.join(root, "locations"))
+    assert os.listdir(os.path.join(root, "locations", "a"))
 
 
 def test_upsert_current_table(spark):

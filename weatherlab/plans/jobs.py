@@ -100,7 +100,8 @@ def _validate_observations(spark: SparkSession, a) -> None:
 
 
 def _register_catalog(spark: SparkSession, a) -> None:
-    register_weather_catalog(spark, read_delivered_lines(spark, a.data), a.out).show(truncate=False)
+    """Register the delivered CSV folders ``--locations`` and ``--weather``."""
+    register_weather_catalog(spark, a.locations, a.weather).show(truncate=False)
 
 
 def _et_models(spark: SparkSession, a) -> None:
@@ -150,7 +151,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted([*BATCH_JOBS, *STREAM_JOBS]))
     parser.add_argument("--data", help="folder with the landed tables")
     parser.add_argument("--landing", help="folder of landed observation files (streaming jobs)")
-    parser.add_argument("--out", required=True, help="output location")
+    parser.add_argument("--out", help="output location")
+    parser.add_argument("--locations", help="folder of delivered location CSV files (register-catalog)")
+    parser.add_argument("--weather", help="folder of delivered weather CSV files (register-catalog)")
     parser.add_argument("--once", action="store_true", help="streaming: process what is there, then stop")
     a = parser.parse_args(argv)
     spark = job_session(f"weatherlab-{a.job}")

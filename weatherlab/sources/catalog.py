@@ -1,18 +1,17 @@
-"""Registering delivered CSV files as external catalog tables.
+"""Registering folders of delivered CSV files as external catalog tables.
 
 The database and tables are created only when absent, so a repeated run
 succeeds unchanged; the tables are external, so dropping one leaves its files.
+Files are read by position with one header line skipped per file; cells that
+do not parse become NULL.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from weatherlab.schema import STATION_FIELDS, WEATHER_FIELDS
-from weatherlab.sources.delivered import LOCATION_PREFIX, WEATHER_PREFIX, write_delivered_files
 
 DATABASE = "weather_analysis"
 
@@ -22,15 +21,11 @@ def _ddl(fields) -> str:
 
 
 def register_weather_catalog(
-    spark: SparkSession, lines: DataFrame, root: str, database: str = DATABASE
+    spark: SparkSession, locations_dir: str, weather_dir: str, database: str = DATABASE
 ) -> DataFrame:
-    """Write the delivered location and weather files under ``root`` and create, if
-    absent, ``database`` with external tables ``locations`` and ``weather_raw`` over
-    them (comma-delimited, one header line skipped). Returns the database's tables."""
-    locations_dir = os.path.join(root, "locations")
-    weather_dir = os.path.join(root, "weather")
-    write_delivered_files(lines, LOCATION_PREFIX, locations_dir)
-    write_delivered_files(lines, WEATHER_PREFIX, weather_dir)
+    """Create, if absent, ``database`` with external tables ``locations`` and
+    ``weather_raw`` over the delivered CSV folders (comma-delimited, one header
+    line skipped, subfolders included). Returns the database's tables."""
     weather_fields = [("date_str", f[1]) if f[0] == "date" else f for f in WEATHER_FIELDS]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table, fields, folder in (
