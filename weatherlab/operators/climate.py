@@ -204,8 +204,10 @@ def hottest_month_per_year(current: DataFrame) -> DataFrame:
 def hottest_month_weekly_max(current: DataFrame) -> DataFrame:
     """Highest daily maximum per week (days 1-7, 8-14, ..., 29-31) of each year's hottest month.
 
-    One pass over the observations: weekly partials carry the sums needed to
-    rank months, so everything after the first aggregation is tiny.
+    Weekly partials carry the sums needed to rank months, so ranking works on a
+    tiny table. The optimizer pushes the hottest-month filter below the
+    deduplication of the second branch, which then deduplicates only the rows
+    of the hottest months.
     """
     weekly = _weekly_temperature(current)
     hottest = _hottest_months(weekly).select("year", "month")
