@@ -112,3 +112,14 @@ def test_summary_edges(spark):
     assert set(got) == {("Alpha", 2020, 3), ("Alpha", 2020, 4), ("Beta Town", 2020, 4), ("Beta Town", 2021, 9)}
     assert got[("Alpha", 2020, 4)].extreme_weather_days == 1
     assert got[("Beta Town", 2021, 9)].mean_temperature_c is None
+
+
+def test_anomalies_match_sql(spark, sf001, duck001):
+    assert_same_rows(plans.district_monthly_anomalies(spark, sf001), duck001.sql(ops.DISTRICT_MONTHLY_ANOMALIES_SQL).df())
+
+
+def test_anomalies_sum_to_zero_per_calendar_month(m):
+    rows = ops.district_monthly_anomalies(m).where("district = 'Beta' AND month = 3").collect()
+    assert [r.year for r in sorted(rows, key=lambda r: r.year)] == [2021, 2022]
+    assert sum(r.precipitation_anomaly_mm for r in rows) == pytest.approx(0.0)
+    assert {r.normal_precipitation_mm for r in rows} == {12.5}

@@ -156,3 +156,33 @@ def test_describe_single_value_has_null_stddev(spark):
     rows = {r.column: r for r in ops.describe_weather_columns(cur).collect()}
     assert rows["temp_max"]["count"] == 1 and rows["temp_max"].stddev is None
     assert rows["temp_min"]["count"] == 0 and rows["temp_min"].mean is None
+
+
+def test_gap_report_matches_sql(spark, sf001, duck001):
+    assert_same_rows(plans.station_gap_report(spark, sf001), duck001.sql(ops.STATION_GAP_REPORT_SQL).df())
+
+
+def test_gap_report_crosses_years(spark):
+    import datetime as dt
+
+    from weatherlab.operators.current import current_observations
+
+    cur = current_observations(
+        builders.observations(
+            spark,
+            [
+                dict(location_id=1, date="12/29/2019"),
+                dict(location_id=1, date="12/30/2019"),
+                dict(location_id=1, date="1/3/2020"),
+                dict(location_id=1, date="1/5/2020"),
+                dict(location_id=1, date="1/6/2023"),
+                dict(location_id=2, date="5/1/2020"),
+            ],
+        )
+    )
+    got = [tuple(r) for r in ops.station_gap_report(cur).collect()]
+    assert got == [
+        (1, dt.date(2020, 1, 6), dt.date(2023, 1, 5), 1096),
+        (1, dt.date(2019, 12, 31), dt.date(2020, 1, 2), 3),
+        (1, dt.date(2020, 1, 4), dt.date(2020, 1, 4), 1),
+    ]

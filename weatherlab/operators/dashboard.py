@@ -386,3 +386,36 @@ FILTER_OPTIONS_SQL = _on_summary(
   SELECT DISTINCT 'year' AS kind, CAST(year AS VARCHAR) AS value, year AS y FROM m)
 ORDER BY kind, y, value"""
 )
+
+
+def district_monthly_anomalies(m: DataFrame) -> DataFrame:
+    """Each district-month against its long-term normal for that calendar month:
+    mean temperature and rainfall, their normals (means over all years) and the
+    departures. Normals come from a small aggregate joined back on (district, month)."""
+    normals = m.groupBy("district", "month").agg(
+        F.avg("mean_temperature_c").alias("normal_temperature_c"),
+        F.avg("precipitation_sum_mm").alias("normal_precipitation_mm"),
+    )
+    return m.join(normals, ["district", "month"]).select(
+        "district",
+        "year",
+        "month",
+        "mean_temperature_c",
+        "normal_temperature_c",
+        (F.col("mean_temperature_c") - F.col("normal_temperature_c")).alias("temperature_anomaly_c"),
+        "precipitation_sum_mm",
+        "normal_precipitation_mm",
+        (F.col("precipitation_sum_mm") - F.col("normal_precipitation_mm")).alias("precipitation_anomaly_mm"),
+    )
+
+
+# District-month departures from the long-term normals.
+DISTRICT_MONTHLY_ANOMALIES_SQL = _on_summary(
+    """SELECT district, year, month, mean_temperature_c,
+       avg(mean_temperature_c) OVER w AS normal_temperature_c,
+       mean_temperature_c - avg(mean_temperature_c) OVER w AS temperature_anomaly_c,
+       precipitation_sum_mm,
+       avg(precipitation_sum_mm) OVER w AS normal_precipitation_mm,
+       precipitation_sum_mm - avg(precipitation_sum_mm) OVER w AS precipitation_anomaly_mm
+FROM m WINDOW w AS (PARTITION BY district, month)"""
+)

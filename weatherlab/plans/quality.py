@@ -84,3 +84,7 @@ def approx_rainfall_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_station_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.approx_station_day_counts(read_observations(spark, data_dir))
+
+
+def station_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.station_gap_report(current(spark, data_dir, []))
