@@ -123,3 +123,30 @@ def test_anomalies_sum_to_zero_per_calendar_month(m):
     assert [r.year for r in sorted(rows, key=lambda r: r.year)] == [2021, 2022]
     assert sum(r.precipitation_anomaly_mm for r in rows) == pytest.approx(0.0)
     assert {r.normal_precipitation_mm for r in rows} == {12.5}
+
+
+def test_summary_csv_reader_binds_by_header_and_skips_damage(spark):
+    import tempfile
+
+    from weatherlab.sources.files import read_monthly_summary_csv
+
+    # Made-up export: columns in another order, blank and short lines, a bad number.
+    folder = tempfile.mkdtemp(prefix="summary-csv-")
+    cols = ["year", "district", "month", "min_temperature_c", "max_temperature_c", "mean_temperature_c",
+            "avg_wind_speed_kmh", "avg_shortwave_radiation_mj_m2", "avg_evapotranspiration_mm",
+            "precipitation_sum_mm", "precipitation_hours_h", "extreme_weather_days"]
+    lines = [
+        ",".join(cols),
+        "2020,Alpha,3,20.5,33.0,27.1,10.0,18.0,4.0,12.5,6.0,1",
+        "",
+        "   ",
+        "2021,Alpha,4",
+        "2021,Beta Town,5,20.0,31.0,abc,9.0,17.0,3.5,,,\r",
+    ]
+    with open(f"{folder}/summary.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = {r.district: r for r in read_monthly_summary_csv(spark, folder).collect()}
+    assert set(got) == {"Alpha", "Beta Town"}
+    assert (got["Alpha"].year, got["Alpha"].month, got["Alpha"].precipitation_sum_mm) == (2020, 3, 12.5)
+    beta = got["Beta Town"]
+    assert beta.mean_temperature_c is None and beta.precipitation_sum_mm == 0 and beta.extreme_weather_days == 0

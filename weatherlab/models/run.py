@@ -208,12 +208,17 @@ def report_tables(run: EtRun) -> dict[str, DataFrame]:
     }
 
 
+# Report tables whose size grows with the data; written by all tasks, not as one file.
+UNBOUNDED_REPORTS = {"valid_combinations"}
+
+
 def export_reports(run: EtRun, folder: str) -> DataFrame:
-    """Write the ten tables as CSV files with headers, one folder per table (one
-    part file each; the tables are small). Returns report, path and row count."""
+    """Write the ten tables as CSV files with headers, one folder per table. The
+    small summary tables are one file each; the valid combinations, which grow
+    with the data, are written in parallel. Returns report, path and row count."""
     out = []
     for name, df in report_tables(run).items():
         path = os.path.join(folder, name)
-        write_csv(df, path, single_file=True)
+        write_csv(df, path, single_file=name not in UNBOUNDED_REPORTS)
         out.append((name, path, run.spark.read.option("header", True).csv(path).count()))
     return run.spark.createDataFrame(out, "report string, path string, rows bigint")

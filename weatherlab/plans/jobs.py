@@ -85,7 +85,7 @@ def _ingest_weather(spark: SparkSession, a) -> None:
 def _ingest_locations(spark: SparkSession, a) -> None:
     lines = read_delivered_lines(spark, a.data)
     delivered.ingest_location_files(lines).write.mode("overwrite").parquet(os.path.join(a.out, "stations"))
-    files.write_csv(delivered.dropped_location_lines(lines), os.path.join(a.out, "dropped_lines"), single_file=True)
+    files.write_csv(delivered.dropped_location_lines(lines), os.path.join(a.out, "dropped_lines"))
 
 
 def _clean_stations(spark: SparkSession, a) -> None:
