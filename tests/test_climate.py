@@ -1,4 +1,4 @@
-"""Climate analyses: reference SQL at sf0.01 and edge cases from hand-built rows."""
+"""Climate analyses: DuckDB SQL at sf0.01 and edge cases from hand-built rows."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("query,sql,order", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
-def test_matches_reference_sql(spark, sf001, duck001, query, sql, order):
+def test_matches_duckdb_sql(spark, sf001, duck001, query, sql, order):
     assert_same_rows(query(spark, sf001), duck001.sql(sql).df(), ordered_by=order)
 
 

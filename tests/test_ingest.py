@@ -24,12 +24,12 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
-def test_matches_reference_sql(spark, sf001, duck001, query, sql):
+def test_matches_duckdb_sql(spark, sf001, duck001, query, sql):
     assert_same_rows(query(spark, sf001), duck001.sql(sql).df())
 
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, query, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, duck_odd, query, sql):
     assert_same_rows(query(spark, odd_dir), duck_odd.sql(sql).df())
 
 

@@ -1,4 +1,4 @@
-"""Evapotranspiration modelling: reference SQL for the inputs, laws for the fitted parts."""
+"""Evapotranspiration modelling: DuckDB SQL for the inputs, laws for the fitted parts."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
-def test_matches_reference_sql(spark, sf001, duck001, query, sql):
+def test_matches_duckdb_sql(spark, sf001, duck001, query, sql):
     assert_same_rows(query(spark, sf001), duck001.sql(sql).df())
 
 

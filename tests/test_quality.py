@@ -41,12 +41,12 @@ ODD_CASES = [c for c in ORACLE_CASES if c[0] in (
 
 
 @pytest.mark.parametrize("query,sql,order", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
-def test_matches_reference_sql(spark, sf001, duck001, query, sql, order):
+def test_matches_duckdb_sql(spark, sf001, duck001, query, sql, order):
     assert_same_rows(query(spark, sf001), duck001.sql(sql).df(), ordered_by=order)
 
 
 @pytest.mark.parametrize("query,sql,order", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, query, sql, order):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, duck_odd, query, sql, order):
     assert_same_rows(query(spark, odd_dir), duck_odd.sql(sql).df(), ordered_by=order)
 
 

@@ -158,7 +158,7 @@ def et_feature_scaling(features: DataFrame) -> DataFrame:
     return features.select("location_id", "date", *z)
 
 
-# --- Reference SQL (DuckDB) for tests -------------------------------------
+# --- The same results in DuckDB SQL, for tests ---------------------------
 
 _FEATURE_ROWS = f"""features AS (
   SELECT location_id, date, precipitation_hours, sunshine_duration / 3600 AS sunshine_hours,

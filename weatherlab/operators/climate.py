@@ -249,7 +249,7 @@ def extreme_weather_days(
     )
 
 
-# --- Reference SQL (DuckDB) for tests -------------------------------------
+# --- The same results in DuckDB SQL, for tests ---------------------------
 
 _DISTRICTS = """districts AS (
   SELECT DISTINCT location_id, city_name AS district FROM stations

@@ -66,7 +66,7 @@ def current_observations(
     return latest.select("location_id", "date", *[F.col(f"_row.{c}").alias(c) for c in ordered])
 
 
-# --- Reference SQL (DuckDB) for tests -------------------------------------
+# --- The same results in DuckDB SQL, for tests ---------------------------
 
 def _duck_valid_date(expr: str) -> str:
     t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"

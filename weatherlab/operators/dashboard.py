@@ -264,7 +264,7 @@ def filter_options(m: DataFrame) -> DataFrame:
     return districts.unionByName(years).orderBy("kind", "_year", "value").drop("_year")
 
 
-# --- Reference SQL (DuckDB) for tests -------------------------------------
+# --- The same results in DuckDB SQL, for tests ---------------------------
 
 _EXTREME = "precipitation_sum > 50 AND wind_gusts > 50"
 

@@ -169,7 +169,7 @@ def approx_station_day_counts(observations: DataFrame) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) for tests -------------------------------------
+# --- The same results in DuckDB SQL, for tests ---------------------------
 
 _JOINED = """joined AS (
   SELECT c.*, s.district FROM current c

@@ -1,4 +1,4 @@
-"""Builders for the DuckDB reference SQL that tests compare the operators with.
+"""Builders for the DuckDB SQL that tests compare the operators with.
 
 DuckDB runs each statement over views named after the landed tables
 (``observations``, ``stations``, ``delivered_lines``). The helpers spell the

@@ -46,7 +46,7 @@ def station_ids(stations: DataFrame) -> DataFrame:
     return stations.select("location_id").distinct()
 
 
-# --- Reference SQL (DuckDB) for tests -------------------------------------
+# --- The same results in DuckDB SQL, for tests ---------------------------
 
 # Registry deduplicated to one row per id (copies are identical).
 CLEAN_STATIONS_SQL = f"""
