@@ -160,3 +160,14 @@ def test_enrich_keeps_unknown_stations(edge):
     assert out.count() == 6
     row = out.where("location_id = 99").first()
     assert row.city_name is None and row.week_of_month == 1 and row.season == "September-March"
+
+
+def test_precipitation_in_millimetres(edge):
+    cur, st = edge
+    got = [tuple(r) for r in ops.monthly_precipitation_totals(cur, measure="precipitation_sum").collect()]
+    assert got == [(2020, 3, 50.0), (2020, 4, 102.0), (2021, 9, 3.0)]
+    assert [tuple(r) for r in ops.highest_precipitation_month(cur, measure="precipitation_sum").collect()] == [(2020, 4, 102.0)]
+    from weatherlab.sources.files import district_report_lines
+
+    lines = [r.value for r in district_report_lines(ops.district_monthly_report(cur, st, measure="precipitation_sum"), unit="mm").collect()]
+    assert "Alpha - 2020-04\tTotal Precipitation: 102.00 mm, Mean Temperature: 30.50°C" in lines

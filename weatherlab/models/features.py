@@ -30,15 +30,21 @@ SOURCE_COLUMNS = [
 ]
 
 
+def filter_month(df: DataFrame, month: int = MAY) -> DataFrame:
+    """Rows of one calendar month across all years."""
+    return df.where(F.month("date") == month)
+
+
+def prepare_features(df: DataFrame, features=ET_FEATURES, label: str = ET_LABEL) -> DataFrame:
+    """Features and label as doubles (unparsable values NULL); rows missing any dropped."""
+    typed = df.withColumns({c: F.col(c).try_cast("double") for c in [*features, label]})
+    return typed.dropna(subset=[*features, label])
+
+
 def et_feature_rows(current: DataFrame, month: int = MAY) -> DataFrame:
     """May rows (every year, every station id) with the five features and the label."""
-    rows = current.where(F.month("date") == month).withColumn(
-        "sunshine_hours", F.col("sunshine_duration") / 3600
-    )
-    complete = F.lit(True)
-    for c in [*ET_FEATURES, ET_LABEL]:
-        complete = complete & F.col(c).isNotNull()
-    return rows.where(complete).select("location_id", "date", *ET_FEATURES, ET_LABEL)
+    rows = filter_month(current, month).withColumn("sunshine_hours", F.col("sunshine_duration") / 3600)
+    return prepare_features(rows).select("location_id", "date", *ET_FEATURES, ET_LABEL)
 
 
 def below_target(threshold: float = TARGET_ET_MM, column: str = ET_LABEL) -> Column:

@@ -45,58 +45,73 @@ def _calendar(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year("date"), "month": F.month("date")})
 
 
-def district_monthly_report(current: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station and month: total precipitation hours and mean temperature, 2 dp.
+PRECIPITATION_HOURS = "precipitation_hours"
+PRECIPITATION_MM = "precipitation_sum"
+
+
+def lookup_district(per_station: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add ``district``: the station's name, or ``Location_<id>`` for unknown ids and
+    unnamed stations (rows are kept)."""
+    named = per_station.join(station_districts(stations), "location_id", "left")
+    return named.withColumn(
+        "district",
+        F.coalesce(F.col("district"), F.concat(F.lit("Location_"), F.col("location_id").cast("string"))),
+    )
+
+
+def district_monthly_report(
+    current: DataFrame, stations: DataFrame, measure: str = PRECIPITATION_HOURS
+) -> DataFrame:
+    """Per station and month: total precipitation (hours by default, millimetres with
+    ``measure="precipitation_sum"``) and mean temperature, 2 dp.
 
     Uses rows where both measures are present. The district is the station's
     name, or ``Location_<id>`` for unknown ids and unnamed stations; stations of
     one district stay separate rows.
     """
     per_station = (
-        current.where(F.col("precipitation_hours").isNotNull() & F.col("temp_mean").isNotNull())
+        current.where(F.col(measure).isNotNull() & F.col("temp_mean").isNotNull())
         .groupBy("location_id", year_month(F.col("date")).alias("year_month"))
         .agg(
-            F.sum(hundredths(F.col("precipitation_hours"))).alias("_hours"),
+            F.sum(hundredths(F.col(measure))).alias("_hours"),
             F.sum(hundredths(F.col("temp_mean"))).alias("_temp"),
             F.count(F.lit(1)).alias("_n"),
         )
     )
-    named = per_station.join(station_districts(stations), "location_id", "left")
-    return named.select(
+    return lookup_district(per_station, stations).select(
         "location_id",
-        F.coalesce(
-            F.col("district"), F.concat(F.lit("Location_"), F.col("location_id").cast("string"))
-        ).alias("district"),
+        "district",
         "year_month",
         total_2dp(F.col("_hours")).alias("total_precipitation"),
         mean_2dp(F.col("_temp"), F.col("_n")).alias("mean_temperature"),
     )
 
 
-def _monthly_precipitation_hundredths(current: DataFrame) -> DataFrame:
+def _monthly_precipitation_hundredths(current: DataFrame, measure: str) -> DataFrame:
     return (
-        _calendar(current.where(F.col("precipitation_hours").isNotNull()))
+        _calendar(current.where(F.col(measure).isNotNull()))
         .groupBy("year", "month")
-        .agg(F.sum(hundredths(F.col("precipitation_hours"))).alias("_total"))
+        .agg(F.sum(hundredths(F.col(measure))).alias("_total"))
     )
 
 
-def monthly_precipitation_totals(current: DataFrame) -> DataFrame:
-    """Total precipitation hours over all stations per year and month, 2 dp."""
+def monthly_precipitation_totals(current: DataFrame, measure: str = PRECIPITATION_HOURS) -> DataFrame:
+    """Total precipitation over all stations per year and month, 2 dp (hours by
+    default; millimetres with ``measure="precipitation_sum"``)."""
     return (
-        _monthly_precipitation_hundredths(current)
+        _monthly_precipitation_hundredths(current, measure)
         .select("year", "month", total_2dp(F.col("_total")).alias("total_precipitation"))
         .orderBy("year", "month")
     )
 
 
-def highest_precipitation_month(current: DataFrame) -> DataFrame:
+def highest_precipitation_month(current: DataFrame, measure: str = PRECIPITATION_HOURS) -> DataFrame:
     """The year and month with the largest exact total; the earliest wins ties.
 
     No row unless some total exceeds 0.
     """
     return (
-        _monthly_precipitation_hundredths(current)
+        _monthly_precipitation_hundredths(current, measure)
         .where(F.col("_total") > 0)
         .orderBy(F.desc("_total"), "year", "month")
         .limit(1)

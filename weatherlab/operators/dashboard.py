@@ -87,6 +87,11 @@ def _selected(district=None, year=None, month=None) -> Column:
     return cond
 
 
+def select_slice(m: DataFrame, district=None, year=None, month=None) -> DataFrame:
+    """Summary rows matching every given selector; ``None`` selects all."""
+    return m.where(_selected(district, year, month))
+
+
 def zero_fill_measures(m: DataFrame) -> DataFrame:
     """Missing precipitation totals and extreme-day counts become 0."""
     return m.fillna(0, subset=["precipitation_sum_mm", "precipitation_hours_h"]).fillna(
