@@ -186,3 +186,25 @@ def test_gap_report_crosses_years(spark):
         (1, dt.date(2019, 12, 31), dt.date(2020, 1, 2), 3),
         (1, dt.date(2020, 1, 4), dt.date(2020, 1, 4), 1),
     ]
+
+
+def test_correction_impact_matches_sql(spark, odd_dir, duck_odd):
+    assert_same_rows(plans.correction_impact_by_month(spark, odd_dir), duck_odd.sql(ops.CORRECTION_IMPACT_BY_MONTH_SQL).df())
+
+
+def test_correction_impact_counts_revisions_not_repeats(spark):
+    import datetime as dt
+
+    t0 = builders.BASE_TIME
+    obs = builders.observations(
+        spark,
+        [
+            dict(location_id=1, date="1/1/2020", temp_mean=20.0, precipitation_sum=1.0, ingested_at=t0),
+            dict(location_id=1, date="1/1/2020", temp_mean=22.0, precipitation_sum=3.0, ingested_at=t0 + dt.timedelta(days=5)),
+            dict(location_id=1, date="1/2/2020", temp_mean=10.0, precipitation_sum=2.0, ingested_at=t0),
+            dict(location_id=1, date="1/2/2020", temp_mean=10.0, precipitation_sum=2.0, ingested_at=t0 + dt.timedelta(days=9)),
+        ],
+    )
+    (row,) = ops.correction_impact_by_month(obs).collect()
+    assert (row.station_days, row.revised_days) == (2, 1)
+    assert row.temperature_shift == 1.0 and row.precipitation_shift_mm == 2.0

@@ -88,3 +88,7 @@ def approx_station_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.station_gap_report(current(spark, data_dir, []))
+
+
+def correction_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.correction_impact_by_month(read_observations(spark, data_dir))
