@@ -171,3 +171,29 @@ def test_precipitation_in_millimetres(edge):
 
     lines = [r.value for r in district_report_lines(ops.district_monthly_report(cur, st, measure="precipitation_sum"), unit="mm").collect()]
     assert "Alpha - 2020-04\tTotal Precipitation: 102.00 mm, Mean Temperature: 30.50°C" in lines
+
+
+def test_dry_wet_spells(spark):
+    def day(d, p):
+        return dict(location_id=1, date=d, precipitation_sum=p)
+
+    cur = current_observations(
+        builders.observations(
+            spark,
+            [
+                day("1/1/2020", 0.0), day("1/2/2020", 0.0),            # dry run of 2
+                day("1/3/2020", 5.0),                                   # wet run of 1
+                day("1/4/2020", 0.0), day("1/5/2020", 0.0),            # dry run of 2, later: loses the tie
+                day("1/7/2020", 0.0),                                   # a missing day breaks the run
+                day("1/8/2020", None), day("1/9/2020", 1.0), day("1/10/2020", 2.0),  # NULL breaks; wet run of 2
+                day("12/31/2020", 0.0), day("1/1/2021", 0.0),          # runs stop at the year's end
+            ],
+        )
+    )
+    got = {r.year: tuple(r)[2:] for r in ops.station_dry_wet_spells(cur).collect()}
+    assert got[2020] == (2, dt.date(2020, 1, 1), 2, dt.date(2020, 1, 9))
+    assert got[2021] == (1, dt.date(2021, 1, 1), 0, None)
+
+
+def test_dry_wet_spells_match_sql(spark, sf001, duck001):
+    assert_same_rows(plans.station_dry_wet_spells(spark, sf001), duck001.sql(ops.STATION_DRY_WET_SPELLS_SQL).df())

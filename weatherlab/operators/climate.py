@@ -12,7 +12,7 @@ join sees one row per station and period whatever the number of days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherlab.functions.dates import season, week_of_month, year_month
@@ -378,3 +378,66 @@ EXTREME_WEATHER_DAYS_SQL = duck.with_current(
     """SELECT location_id, date, precipitation_sum, wind_gusts FROM current
 WHERE precipitation_sum > 50 AND wind_gusts > 50""",
 )
+
+
+def station_dry_wet_spells(current: DataFrame) -> DataFrame:
+    """Per station and year, the longest run of consecutive dry days (no
+    precipitation) and of rainy days, with the day each run starts.
+
+    A missing day or a day without a precipitation value ends a run; runs stop
+    at the year's end. Runs are found as islands: within a station, year and
+    state, ``day of year - row_number`` is constant along consecutive days. The
+    windows are partitioned by station, year and state, so none holds more
+    than 366 rows however large one station's history is.
+    """
+    days = current.select(
+        "location_id",
+        "date",
+        F.year("date").alias("year"),
+        F.when(F.col("precipitation_sum") > 0, F.lit("wet"))
+        .when(F.col("precipitation_sum") == 0, F.lit("dry"))
+        .alias("state"),
+    ).where(F.col("state").isNotNull())
+    order = Window.partitionBy("location_id", "year", "state").orderBy("date")
+    islands = days.withColumn("_island", F.dayofyear("date") - F.row_number().over(order))
+    runs = islands.groupBy("location_id", "year", "state", "_island").agg(
+        F.count(F.lit(1)).alias("_days"), F.min("date").alias("_start")
+    )
+    longest = runs.groupBy("location_id", "year").agg(
+        F.max(F.when(F.col("state") == "dry", F.struct("_days", F.date_diff(F.lit("9999-12-31").cast("date"), "_start").alias("_later")))).alias("_dry"),
+        F.max(F.when(F.col("state") == "wet", F.struct("_days", F.date_diff(F.lit("9999-12-31").cast("date"), "_start").alias("_later")))).alias("_wet"),
+    )
+
+    def start(side: str):
+        return F.date_sub(F.lit("9999-12-31").cast("date"), F.col(f"{side}._later"))
+
+    return longest.select(
+        "location_id",
+        "year",
+        F.coalesce(F.col("_dry._days"), F.lit(0)).cast("long").alias("longest_dry_days"),
+        start("_dry").alias("dry_spell_start"),
+        F.coalesce(F.col("_wet._days"), F.lit(0)).cast("long").alias("longest_wet_days"),
+        start("_wet").alias("wet_spell_start"),
+    )
+
+
+# Longest dry and rainy runs per station and year (earliest run wins ties).
+STATION_DRY_WET_SPELLS_SQL = duck.with_current(
+    CURRENT_OBSERVATIONS_SQL,
+    """, d AS (
+  SELECT location_id, date, CAST(year(date) AS INTEGER) AS year,
+         CASE WHEN precipitation_sum > 0 THEN 'wet' WHEN precipitation_sum = 0 THEN 'dry' END AS state
+  FROM current),
+i AS (
+  SELECT *, dayofyear(date) - row_number() OVER (PARTITION BY location_id, year, state ORDER BY date) AS island
+  FROM d WHERE state IS NOT NULL),
+r AS (SELECT location_id, year, state, island, count(*) AS days, min(date) AS start FROM i GROUP BY ALL),
+best AS (
+  SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY location_id, year, state ORDER BY days DESC, start) = 1),
+keys AS (SELECT DISTINCT location_id, year FROM r)
+SELECT k.location_id, k.year, coalesce(bd.days, 0) AS longest_dry_days, bd.start AS dry_spell_start,
+       coalesce(bw.days, 0) AS longest_wet_days, bw.start AS wet_spell_start
+FROM keys k
+LEFT JOIN best bd ON bd.location_id = k.location_id AND bd.year = k.year AND bd.state = 'dry'
+LEFT JOIN best bw ON bw.location_id = k.location_id AND bw.year = k.year AND bw.state = 'wet'""",
+)
