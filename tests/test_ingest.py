@@ -170,7 +170,8 @@ def test_register_catalog_twice(spark):
     assert os.listdir(os.path.join(root, "locations", "a"))
 
 
-def test_upsert_current_table(spark):
+@pytest.mark.parametrize("granularity", ["month", "day"])
+def test_upsert_current_table(spark, granularity):
     table = os.path.join(tempfile.mkdtemp(prefix="current-"), "current")
     t0 = builders.BASE_TIME
     first = builders.observations(
@@ -180,15 +181,15 @@ def test_upsert_current_table(spark):
             dict(location_id=1, date="2/1/2020", temp_max=31.0, ingested_at=t0),
         ],
     )
-    upsert_current(spark, first, table)
+    upsert_current(spark, first, table, granularity)
     newer = builders.observations(
         spark, [dict(location_id=1, date="1/1/2020", temp_max=35.0, ingested_at=t0 + dt.timedelta(days=3))]
     )
     older = builders.observations(
         spark, [dict(location_id=1, date="2/1/2020", temp_max=1.0, ingested_at=t0 - dt.timedelta(days=3))]
     )
-    upsert_current(spark, newer, table)
-    upsert_current(spark, older, table)
-    upsert_current(spark, newer, table)
+    assert upsert_current(spark, newer, table, granularity) == [(2020, 1)]
+    upsert_current(spark, older, table, granularity)
+    upsert_current(spark, newer, table, granularity)
     got = {(r.date, r.temp_max) for r in read_current_table(spark, table).collect()}
     assert got == {(dt.date(2020, 1, 1), 35.0), (dt.date(2020, 2, 1), 31.0)}

@@ -33,7 +33,7 @@ from weatherlab.streaming import jobs as streams
 
 def _current_observations(spark: SparkSession, a) -> None:
     """Upsert landed observations into the current table at ``out/current``."""
-    upsert_current(spark, read_observations(spark, a.data), os.path.join(a.out, "current"))
+    upsert_current(spark, read_observations(spark, a.data), os.path.join(a.out, "current"), a.granularity)
 
 
 def _dashboard_summary(spark: SparkSession, a) -> None:
@@ -136,7 +136,9 @@ BATCH_JOBS = {
 }
 
 STREAM_JOBS = {
-    "stream-current": lambda spark, a: streams.current_observations_stream(spark, a.landing, a.out, a.once),
+    "stream-current": lambda spark, a: streams.current_observations_stream(
+        spark, a.landing, a.out, a.once, granularity=a.granularity
+    ),
     "stream-monthly-summary": lambda spark, a: streams.monthly_summary_stream(
         spark, a.landing, read_stations(spark, a.data), a.out, a.once
     ),
@@ -155,6 +157,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--locations", help="folder of delivered location CSV files (register-catalog)")
     parser.add_argument("--weather", help="folder of delivered weather CSV files (register-catalog)")
     parser.add_argument("--once", action="store_true", help="streaming: process what is there, then stop")
+    parser.add_argument(
+        "--granularity", choices=["month", "day"], default="month", help="partitioning of the stored current table"
+    )
     a = parser.parse_args(argv)
     spark = job_session(f"weatherlab-{a.job}")
     if a.job in BATCH_JOBS:

@@ -1,7 +1,7 @@
 """The stored current observation table and its upsert.
 
-The table is Parquet partitioned by the observation's ``year`` and ``month``.
-An upsert reduces the new landed rows to their latest version per
+The table is Parquet partitioned by the observation's ``year`` and ``month``
+(or, with ``granularity="day"``, also by ``day``). An upsert reduces the new landed rows to their latest version per
 station-day, reads back only the partitions those rows touch, keeps the
 latest row per key over old and new, and overwrites just those partitions
 (dynamic partition overwrite). A later delivery therefore replaces a stored
@@ -11,6 +11,9 @@ streaming micro-batch harmless.
 
 The merged partitions are first written to a staging folder of this run and
 then copied over, so the job never overwrites files it is still reading.
+
+Month partitions keep files large at moderate sizes; at very large sizes, day
+partitions make a batch of late rows rewrite only the days it touches.
 """
 
 from __future__ import annotations
@@ -24,6 +27,13 @@ from pyspark.sql import functions as F
 from weatherlab.operators.current import CURRENT_COLUMNS, current_observations
 
 PARTITION_COLUMNS = ["year", "month"]
+GRANULARITIES = {"month": ["year", "month"], "day": ["year", "month", "day"]}
+
+
+def partition_columns(granularity: str = "month") -> list[str]:
+    if granularity not in GRANULARITIES:
+        raise ValueError(f"granularity must be one of {sorted(GRANULARITIES)}")
+    return GRANULARITIES[granularity]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -41,58 +51,73 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
-def with_partitions(df: DataFrame) -> DataFrame:
-    return df.withColumns({"year": F.year("date"), "month": F.month("date")})
+def with_partitions(df: DataFrame, granularity: str = "month") -> DataFrame:
+    parts = {"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")}
+    return df.withColumns({c: parts[c] for c in partition_columns(granularity)})
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored current table, columns in canonical order plus year and month."""
+    """The stored current table, columns in canonical order plus year and month
+    (whatever its partition granularity)."""
     return spark.read.parquet(table_path).select(*CURRENT_COLUMNS, *PARTITION_COLUMNS)
 
 
-def upsert_current(spark: SparkSession, landed: DataFrame, table_path: str) -> list[tuple[int, int]]:
+def upsert_current(
+    spark: SparkSession, landed: DataFrame, table_path: str, granularity: str = "month"
+) -> list[tuple[int, int]]:
     """Merge landed rows into the current table; returns the touched (year, month) pairs.
 
-    The touched months are bounded by the calendar (one per month of the span),
-    so they are gathered on the driver and prune the stored partitions at
-    planning time.
+    The touched partitions are bounded by the calendar (one per month or day of
+    the span), so they are gathered on the driver and prune the stored
+    partitions at planning time.
     """
-    incoming = with_partitions(current_observations(landed)).persist()
-    months = [tuple(r) for r in incoming.select(*PARTITION_COLUMNS).distinct().collect()]
-    if not months:
+    cols = partition_columns(granularity)
+    incoming = with_partitions(current_observations(landed), granularity).persist()
+    parts = [tuple(r) for r in incoming.select(*cols).distinct().collect()]
+    months = sorted({(p[0], p[1]) for p in parts})
+    if not parts:
         incoming.unpersist()
         return []
     if not path_exists(spark, table_path):
-        _write_months(incoming, table_path, dynamic=False)
+        _write_partitions(incoming, table_path, cols, dynamic=False)
         incoming.unpersist()
         return months
-    stored = read_current_table(spark, table_path).where(touched_filter(months))
+    stored = spark.read.parquet(table_path).select(*CURRENT_COLUMNS, *cols).where(touched_filter(parts, cols))
     merged = with_partitions(
-        current_observations(stored.drop(*PARTITION_COLUMNS).unionByName(incoming.drop(*PARTITION_COLUMNS)))
+        current_observations(stored.drop(*cols).unionByName(incoming.drop(*cols))), granularity
     )
     staging = os.path.join(table_path, f"_staging-{uuid.uuid4().hex[:12]}")
-    _write_months(merged, staging, dynamic=False)
-    # Staged files already hold one month each, so the copy needs no regrouping.
-    _write_months(spark.read.parquet(staging), table_path, dynamic=True, regroup=False)
+    _write_partitions(merged, staging, cols, dynamic=False)
+    # Staged files already hold one partition each, so the copy needs no regrouping.
+    _write_partitions(spark.read.parquet(staging), table_path, cols, dynamic=True, regroup=False)
     remove_own_folder(spark, staging)
     incoming.unpersist()
     return months
 
 
-def _write_months(df: DataFrame, path: str, dynamic: bool, regroup: bool = True) -> None:
-    """Write partitioned by (year, month). The rebalance hint lets adaptive execution
-    group rows by month into files of a sensible size: small months are not split
-    over every task, and a huge month is split over several."""
-    rows = df.select(*CURRENT_COLUMNS, *PARTITION_COLUMNS)
+def touched_filter(parts: list[tuple], cols: list[str] = PARTITION_COLUMNS):
+    """Predicate on partition columns selecting the given partition values."""
+    def key(values):
+        out = 0
+        for v in values:
+            out = out * 100 + v
+        return out
+
+    expr = F.col(cols[0])
+    for c in cols[1:]:
+        expr = expr * 100 + F.col(c)
+    keys = sorted({key(p[: len(cols)]) for p in parts})
+    return expr.isin(keys) & F.col(cols[0]).isin(sorted({p[0] for p in parts}))
+
+
+def _write_partitions(df: DataFrame, path: str, cols: list[str], dynamic: bool, regroup: bool = True) -> None:
+    """Write partitioned by ``cols``. The rebalance hint lets adaptive execution
+    group rows by partition into files of a sensible size: small partitions are
+    not split over every task, and a huge one is split over several."""
+    rows = df.select(*CURRENT_COLUMNS, *cols)
     if regroup:
-        rows = rows.hint("rebalance", *PARTITION_COLUMNS)
-    writer = rows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+        rows = rows.hint("rebalance", *cols)
+    writer = rows.write.mode("overwrite").partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-
-
-def touched_filter(months: list[tuple[int, int]]):
-    """Predicate on the partition columns selecting the given (year, month) pairs."""
-    keys = [y * 100 + m for y, m in months]
-    return (F.col("year") * 100 + F.col("month")).isin(keys) & F.col("year").isin(sorted({y for y, _ in months}))
