@@ -208,3 +208,27 @@ def test_correction_impact_counts_revisions_not_repeats(spark):
     (row,) = ops.correction_impact_by_month(obs).collect()
     assert (row.station_days, row.revised_days) == (2, 1)
     assert row.temperature_shift == 1.0 and row.precipitation_shift_mm == 2.0
+
+
+def test_revision_audit_names_changed_columns(spark):
+    import datetime as dt
+
+    t0 = builders.BASE_TIME
+    nan = float("nan")
+    obs = builders.observations(
+        spark,
+        [
+            dict(location_id=1, date="1/1/2020", temp_max=30.0, temp_min=nan, rain_sum=None, ingested_at=t0),
+            dict(location_id=1, date="1/1/2020", temp_max=30.0, temp_min=nan, rain_sum=None, ingested_at=t0),
+            dict(location_id=1, date=" 01/01/2020", temp_max=31.0, temp_min=nan, rain_sum=2.0,
+                 ingested_at=t0 + dt.timedelta(days=3)),
+            dict(location_id=2, date="1/1/2020", temp_max=30.0, ingested_at=t0),
+            dict(location_id=2, date="1/1/2020", temp_max=30.0, ingested_at=t0),
+        ],
+    )
+    rows = ops.observation_revision_audit(obs).collect()
+    assert len(rows) == 1
+    (row,) = rows
+    assert (row.location_id, row.date, row.versions) == (1, dt.date(2020, 1, 1), 2)
+    assert row.changed_columns == ["temp_max", "rain_sum"]
+    assert (row.first_ingested_at, row.last_ingested_at) == (t0, t0 + dt.timedelta(days=3))
