@@ -232,3 +232,30 @@ def test_revision_audit_names_changed_columns(spark):
     assert (row.location_id, row.date, row.versions) == (1, dt.date(2020, 1, 1), 2)
     assert row.changed_columns == ["temp_max", "rain_sum"]
     assert (row.first_ingested_at, row.last_ingested_at) == (t0, t0 + dt.timedelta(days=3))
+
+
+def test_coverage_unknown_ids_and_lateness(spark):
+    import datetime as dt
+
+    from weatherlab.operators.current import current_observations
+
+    t0 = dt.datetime(2020, 1, 2, 23, 30)
+    obs = builders.observations(
+        spark,
+        [
+            dict(location_id=1, date="1/1/2020", temp_max=30.0, ingested_at=t0),
+            dict(location_id=1, date="1/4/2020", ingested_at=t0 + dt.timedelta(days=3)),
+            dict(location_id=9, date="1/3/2020", temp_max=30.0, ingested_at=t0),
+            dict(location_id=9, date="2/30/2020", temp_max=30.0, ingested_at=t0),
+        ],
+    )
+    st = builders.stations(spark, [dict(location_id=1, city_name="A"), dict(location_id=2, city_name="B")])
+    cur = current_observations(obs)
+    cov = {r.location_id: r for r in ops.station_data_coverage(cur, st).collect()}
+    assert (cov[1].days_observed, cov[1].expected_days, cov[1].coverage_pct, cov[1].incomplete_days) == (2, 4, 50.0, 2)
+    assert (cov[2].first_date, cov[2].days_observed, cov[2].expected_days, cov[2].coverage_pct) == (None, 0, 0, None)
+    unknown = [tuple(r) for r in ops.unknown_location_observations(cur, st).collect()]
+    assert unknown == [(9, 1, dt.date(2020, 1, 3), dt.date(2020, 1, 3))]
+    # Landed 2020-01-02 (UTC) for day 1/1 -> 1; 2020-01-05 for day 1/4 -> 1; day 1/3 landed 1/2 -> -1.
+    late = {r.lateness_days: (r.rows, r.stations) for r in ops.arrival_lateness_histogram(obs).collect()}
+    assert late == {1: (2, 1), -1: (1, 1)}
