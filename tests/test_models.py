@@ -183,3 +183,27 @@ def test_elastic_net_full_fit_is_optimal(spark, sf001):
             assert abs(grad[j] + 0.01 * 0.5 * np.sign(w[j])) < 1e-9
         else:
             assert abs(grad[j]) <= 0.005 + 1e-9
+
+
+def test_feature_scaling_laws(spark, sf001):
+    scaled = plans.et_feature_scaling(spark, sf001)
+    stats = scaled.agg(
+        *[F.avg(f"z_{c}").alias(f"m_{c}") for c in ET_FEATURES],
+        *[F.stddev_samp(f"z_{c}").alias(f"s_{c}") for c in ET_FEATURES],
+    ).first()
+    for c in ET_FEATURES:
+        assert abs(stats[f"m_{c}"]) < 1e-9
+        assert stats[f"s_{c}"] == pytest.approx(1.0, abs=1e-9)
+
+
+def test_constant_feature_scales_to_zero_and_empty_share_is_null(spark):
+    rows = spark.createDataFrame(
+        [(1, dt.date(2020, 5, d), 3.0, 2.0, 3.0, 30.0, 20.0 + d, 4.0) for d in (1, 2, 3)],
+        "location_id bigint, date date, precipitation_hours double, sunshine_hours double, wind_speed double, "
+        "temp_mean double, shortwave_radiation double, evapotranspiration double",
+    )
+    z = feat.et_feature_scaling(rows).collect()
+    assert {r.z_precipitation_hours for r in z} == {0.0}
+    assert [round(r.z_shortwave_radiation, 9) for r in sorted(z, key=lambda r: r.date)] == [-1.0, 0.0, 1.0]
+    share = feat.low_et_share(rows.where(F.lit(False))).first()
+    assert (share.matching, share.total, share.percentage) == (0, 0, None)
