@@ -259,3 +259,25 @@ def test_coverage_unknown_ids_and_lateness(spark):
     # Landed 2020-01-02 (UTC) for day 1/1 -> 1; 2020-01-05 for day 1/4 -> 1; day 1/3 landed 1/2 -> -1.
     late = {r.lateness_days: (r.rows, r.stations) for r in ops.arrival_lateness_histogram(obs).collect()}
     assert late == {1: (2, 1), -1: (1, 1)}
+
+
+def test_district_figures_with_all_null_measures(spark):
+    from weatherlab.operators.current import current_observations
+
+    obs = builders.observations(
+        spark,
+        [
+            dict(location_id=1, date="1/1/2020", temp_mean=20.0, precipitation_sum=60.0, wind_gusts=70.0),
+            dict(location_id=1, date="1/1/2021", temp_mean=22.0, precipitation_sum=1.0, wind_gusts=70.0),
+            dict(location_id=2, date="1/5/2020"),
+        ],
+    )
+    st = builders.stations(spark, [dict(location_id=1, city_name="A"), dict(location_id=2, city_name="B")])
+    cur = current_observations(obs)
+    yearly = {(r.district, r.year): r for r in dist.district_yearly_climate(cur, st).collect()}
+    b = yearly[("B", 2020)]
+    assert (b.mean_temperature, b.total_precipitation_mm, b.extreme_days, b.station_days) == (None, None, 0, 1)
+    assert yearly[("A", 2020)].extreme_days == 1 and yearly[("A", 2021)].extreme_days == 0
+    normals = {(r.district, r.month): r for r in dist.district_month_climatology(cur, st).collect()}
+    assert normals[("A", 1)].years == 2 and normals[("A", 1)].avg_temp_mean == 21.0
+    assert normals[("B", 1)].avg_temp_mean is None and normals[("B", 1)].years == 1
