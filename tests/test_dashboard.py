@@ -150,3 +150,12 @@ def test_summary_csv_reader_binds_by_header_and_skips_damage(spark):
     assert (got["Alpha"].year, got["Alpha"].month, got["Alpha"].precipitation_sum_mm) == (2020, 3, 12.5)
     beta = got["Beta Town"]
     assert beta.mean_temperature_c is None and beta.precipitation_sum_mm == 0 and beta.extreme_weather_days == 0
+
+
+def test_empty_summary_views(spark):
+    empty = summary_rows(spark, [])
+    assert ops.hot_month_insights(ops.hot_month_share_by_year(empty)).count() == 0
+    summary = ops.precipitation_summary(empty).first()
+    assert (summary.avg_hours, summary.avg_mm, summary.districts, summary.years) == (0.0, 0.0, 0, 0)
+    assert ops.filter_options(empty).count() == 0
+    assert ops.wettest_month_per_district(empty).count() == 0
