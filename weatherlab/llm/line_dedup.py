@@ -65,11 +65,12 @@ def keep_bitmaps(
     first_uses = dealt.withColumn("before", F.lag(document).over(in_order)).where(
         F.col("before").isNull() | (F.col("before") != document)
     )
-    shared = (
+    shared = stored(
         first_uses.groupBy(*line)
         .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct(*place)).alias("first"))
         .where(F.col("documents") >= min_documents)
-        .drop("documents")
+        .drop("documents"),
+        "shared_lines",
     )
     lost = lines.join(shared, line)
     if keep_first:
