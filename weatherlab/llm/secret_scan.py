@@ -4,8 +4,9 @@ Patterns find assigned passwords, access keys and long hex numbers. Other long
 strings are read in the encoding that their characters suggest and put to
 three tests of randomness: whether all its characters are equally frequent,
 whether high and low ones alternate as often as by chance, and whether
-neighbours are uncorrelated. Prose of about the same length takes the same
-tests; the share of it that looks at least as random is a string's p-value.
+neighbours are uncorrelated. Names made of each text's own words, such as
+programmers write them, take the same tests; the share of those of about the
+same length that look at least as random is a string's p-value.
 The Benjamini-Hochberg rule over all strings of the corpus then decides.
 """
 
@@ -40,8 +41,8 @@ RUN_CHARS = np.array([chr(c).isalnum() or chr(c) in SYMBOLS for c in range(128)]
 HEX_DIGITS = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-#: Strings up to each length are compared with prose cut to it, longer ones with the last.
-LENGTHS = (24, 32, 48, 64, 96)
+#: A string is compared with ordinary names of the greatest of these lengths that it reaches.
+LENGTHS = (20, 24, 32, 48, 64)
 #: The tests' result is kept as a step on a scale of so many, from random (0) to not at all.
 STEPS = 400
 FALSE_DISCOVERIES = 0.05
@@ -97,16 +98,14 @@ def randomness_step(text: str, alphabet: str) -> int:
 
 
 def length_class(n: int) -> int:
-    return next((i for i, most in enumerate(LENGTHS) if n <= most), len(LENGTHS) - 1)
+    return max(i for i, least in enumerate(LENGTHS) if n >= least)
 
 
-def prose_sample(text: str) -> tuple[int, int] | None:
-    """Length class and result of a piece of the text's letters, at a place and length that depend on the text."""
-    mark = zlib.crc32(text.encode())
-    kind = mark % len(LENGTHS)
-    start = mark // len(LENGTHS) % max(1, len(text) - 4 * LENGTHS[kind])
-    letters = "".join(c for c in text[start : start + 4 * LENGTHS[kind]] if c.isascii() and c.isalpha())[: LENGTHS[kind]]
-    return (kind, randomness_step(letters, BASE64)) if len(letters) == LENGTHS[kind] else None
+def ordinary_names(text: str) -> list[tuple[int, int]]:
+    """Length class and result of a name of each length, made of words at a place that depends on the text."""
+    start = zlib.crc32(text.encode()) % max(1, len(text) - 4 * LENGTHS[-1])
+    name = "".join(map(str.capitalize, re.findall("[A-Za-z]+", text[start : start + 4 * LENGTHS[-1]])))
+    return [(i, randomness_step(name[:n], BASE64)) for i, n in enumerate(LENGTHS) if len(name) >= n]
 
 
 def scan(text: str) -> dict:
@@ -117,20 +116,19 @@ def scan(text: str) -> dict:
         if end - start >= LEAST["random"] and not any(s < end and start < e for s, _, e in known):
             if alphabet := encoding(text[start:end]):
                 tried.append({"start": start, "end": end, "length": length_class(end - start), "step": randomness_step(text[start:end], alphabet)})
-    prose = prose_sample(text)
     return {
         "known": [{"start": s, "kind": k, "end": e} for s, k, e in known],
         "tried": tried,
-        "prose": prose and {"length": prose[0], "step": prose[1]},
+        "names": [{"length": k, "step": step} for k, step in ordinary_names(text)],
     }
 
 
-def accepted_steps(prose: np.ndarray, tried: np.ndarray) -> list[int]:
+def accepted_steps(names: np.ndarray, tried: np.ndarray) -> list[int]:
     """The last step at which a string counts as random, by length class; -1: none does.
 
     Both tables count results by length class and step.
     """
-    chance = (1 + np.cumsum(prose, 1)) / (1 + prose.sum(1, keepdims=True))
+    chance = (1 + np.cumsum(names, 1)) / (1 + names.sum(1, keepdims=True))
     limit = 0.0
     for p in np.unique(chance[tried > 0]):
         if p * tried.sum() <= FALSE_DISCOVERIES * tried[chance <= p].sum():
@@ -160,17 +158,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             columns = [
                 pa.array([f["known"] for f in found], pa.list_(kinds)),
                 pa.array([f["tried"] for f in found], pa.list_(tries)),
-                pa.array([f["prose"] for f in found], pa.struct({"length": pa.int32(), "step": pa.int32()})),
+                pa.array([f["names"] for f in found], pa.list_(pa.struct({"length": pa.int32(), "step": pa.int32()}))),
             ]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "known", "tried", "prose"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "known", "tried", "names"])
 
     narrow = docs.select("doc_id", "text")
     kind = narrow.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, known array<{SPAN}>, tried array<{TRIED}>, prose struct<length:int,step:int>"
+    schema = f"doc_id {kind}, known array<{SPAN}>, tried array<{TRIED}>, names array<struct<length:int,step:int>>"
     found = stored(narrow.mapInArrow(read, schema), "scanned_texts")
-    prose = _counts(found.where("prose IS NOT NULL").select("prose.*"))
+    names = _counts(found.select(F.inline("names")))
     tried = _counts(found.select(F.explode("tried").alias("t")).select("t.length", "t.step"))
-    steps = F.array(*map(F.lit, accepted_steps(prose, tried)))
+    steps = F.array(*map(F.lit, accepted_steps(names, tried)))
     random = F.filter("tried", lambda t: t["step"] <= F.get(steps, t["length"]))
     spans = F.transform(random, lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), t["end"].alias("end")))
     return found.select("doc_id", "known", spans.alias("random"))
