@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Texts that mean "no value" in delivered files, besides the empty string.
-NULL_TOKENS = ["null", "NULL"]
+# Decimal numbers only: casts alone would take 1.5d, 2f and Infinity as well.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def nan_to_null(c: Column) -> Column:
@@ -21,8 +21,8 @@ def nan_to_null(c: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """Parse a measure field: empty, null, NULL, NaN or non-numbers give NULL."""
-    return nan_to_null(F.when(~text.isin(NULL_TOKENS), text.try_cast("double")))
+    """Parse a measure field; anything that is not a decimal number gives NULL."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def to_int(text: Column) -> Column:

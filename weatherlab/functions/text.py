@@ -31,14 +31,12 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
-def is_header(fields: Column) -> Column:
-    """True when the first field is the ``location_id`` column name."""
-    return F.get(fields, 0) == F.lit("location_id")
-
-
-def field(fields: Column, i: int) -> Column:
-    """Field ``i`` (0-based) of a split line, NULL when the line is shorter."""
-    return F.get(fields, i)
+def quoted_fields(line: Column) -> Column:
+    """Split a CSV line on the commas outside double quotes; text stays as it is, without the quotes around it."""
+    fields = F.split(line, ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    return F.transform(
+        fields, lambda f: F.when(f.rlike('^".*"$'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    )
 
 
 def null_if_empty(text: Column) -> Column:

@@ -37,7 +37,7 @@ def sufficient_statistics(df: DataFrame, features: list[str], label: str) -> tup
     return n, means, float(row["my"] or 0.0), cov, cy
 
 
-def coordinate_descent(cov: np.ndarray, cy: np.ndarray, lam: float, alpha: float, tol: float = 1e-15, max_sweeps: int = 100000) -> np.ndarray:
+def coordinate_descent(cov: np.ndarray, cy: np.ndarray, lam: float, alpha: float, tol: float = 1e-12, max_sweeps: int = 100000) -> np.ndarray:
     """Minimize 1/2 w'Cw - cy'w + lam(alpha|w|_1 + (1-alpha)/2 |w|^2) by cyclic updates."""
     k = len(cy)
     w = np.zeros(k)
@@ -52,8 +52,8 @@ def coordinate_descent(cov: np.ndarray, cy: np.ndarray, lam: float, alpha: float
             largest = max(largest, abs(new - w[j]))
             w[j] = new
         if largest <= tol:
-            break
-    return w
+            return w
+    raise ArithmeticError(f"no convergence to {tol} within {max_sweeps} sweeps")
 
 
 def fit_elastic_net(df: DataFrame, features: list[str], label: str, lam: float = 0.01, alpha: float = 0.5) -> tuple[np.ndarray, float]:
@@ -63,6 +63,18 @@ def fit_elastic_net(df: DataFrame, features: list[str], label: str, lam: float =
     return w, float(my - means @ w)
 
 
+def fit_standardized(df: DataFrame, features: list[str], label: str, lam: float = 0.01, alpha: float = 0.5) -> tuple[np.ndarray, float]:
+    """The same fit on features scaled to mean 0 and sample standard deviation 1.
+
+    The covariances of the raw features are rescaled, so the rows are read once.
+    A constant feature gets coefficient 0.
+    """
+    n, _, my, cov, cy = sufficient_statistics(df, features, label)
+    deviation = np.sqrt(np.diag(cov) * n / max(n - 1, 1))
+    scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    return coordinate_descent(cov * np.outer(scale, scale), cy * scale, lam, alpha), my
+
+
 def objective(z: np.ndarray, y: np.ndarray, w: np.ndarray, b: float, lam: float = 0.01, alpha: float = 0.5) -> float:
     """The elastic-net objective for in-memory arrays (used to check fits)."""
     r = y - b - z @ w

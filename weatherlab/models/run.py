@@ -92,17 +92,17 @@ class EtRun:
         return run_summary(self)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for model fitting.
+#: Training rows are dealt into so many partitions on any cluster; raise it with the number of rows.
+FIT_PARTITIONS = 16
 
-    A small table read back from storage can land in a single partition,
-    which would fit every tree on one core; large inputs already have many
-    partitions and are left as they are (the check reads no data).
+
+def fixed_layout(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """The same rows in the same partitions and order, however they were stored.
+
+    Trees draw their samples by partition, so the layout decides which model
+    comes out; a hash of station and day makes it depend on the rows alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions, "location_id", "date").sortWithinPartitions("location_id", "date")
 
 
 def start_run(spark: SparkSession, feature_rows: DataFrame, folder: str) -> EtRun:
@@ -111,7 +111,7 @@ def start_run(spark: SparkSession, feature_rows: DataFrame, folder: str) -> EtRu
     rows_path = os.path.join(folder, "feature_rows")
     training.with_split(feature_rows).write.mode("overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
-    train = spread(rows.where(F.col("is_training")).drop("is_training"))
+    train = fixed_layout(rows.where(F.col("is_training")).drop("is_training"))
     valid = rows.where(~F.col("is_training")).drop("is_training")
     train.persist()
     try:

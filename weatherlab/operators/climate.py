@@ -184,7 +184,7 @@ def _weekly_temperature(current: DataFrame) -> DataFrame:
         .groupBy("year", "month", "week_of_month")
         .agg(
             F.max("temp_max").alias("weekly_max_temperature"),
-            F.sum("temp_max").alias("_sum"),
+            F.sum(hundredths(F.col("temp_max"))).alias("_sum"),
             F.count("temp_max").alias("_n"),
         )
     )
@@ -195,7 +195,7 @@ def _hottest_months(weekly: DataFrame) -> DataFrame:
         weekly.groupBy("year", "month")
         .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
         .where(F.col("_n") > 0)
-        .withColumn("avg_max_temp", F.col("_sum") / F.col("_n"))
+        .withColumn("avg_max_temp", F.col("_sum") / (F.col("_n") * 100))
     )
     best = monthly.groupBy("year").agg(
         F.max(F.struct("avg_max_temp", (-F.col("month")).alias("neg_month"))).alias("_best")
@@ -219,15 +219,16 @@ def hottest_month_per_year(current: DataFrame) -> DataFrame:
 def hottest_month_weekly_max(current: DataFrame) -> DataFrame:
     """Highest daily maximum per week (days 1-7, 8-14, ..., 29-31) of each year's hottest month.
 
-    Weekly partials carry the sums needed to rank months, so ranking works on a
-    tiny table. The optimizer pushes the hottest-month filter below the
-    deduplication of the second branch, which then deduplicates only the rows
-    of the hottest months.
+    Months are ranked by windows over the weekly rows, of which there are at
+    most five a month, so the observations are read once.
     """
-    weekly = _weekly_temperature(current)
-    hottest = _hottest_months(weekly).select("year", "month")
+    month = Window.partitionBy("year", "month")
+    weekly = _weekly_temperature(current).withColumns({"_sum": F.sum("_sum").over(month), "_n": F.sum("_n").over(month)})
+    rank = F.when(F.col("_n") > 0, F.struct(F.col("_sum") / F.col("_n"), -F.col("month")))
     return (
-        weekly.join(hottest, ["year", "month"], "left_semi")
+        weekly.withColumn("_rank", rank)
+        .withColumn("_best", F.max("_rank").over(Window.partitionBy("year")))
+        .where("_rank = _best")
         .select("year", "month", "week_of_month", "weekly_max_temperature")
         .orderBy("year", "month", "week_of_month")
     )

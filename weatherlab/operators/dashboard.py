@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlab.functions.dates import month_name
+from weatherlab.functions.numbers import hundredths, total_2dp
 from weatherlab.operators import duck
 from weatherlab.operators.climate import is_extreme_day
 from weatherlab.operators.current import CURRENT_OBSERVATIONS_SQL
@@ -145,25 +146,19 @@ def yearly_precipitation_trend(m: DataFrame, district=None, month=None) -> DataF
 
 def precipitation_summary(m: DataFrame, district=None, month=None) -> DataFrame:
     """Means of the yearly trend values, the district count of the whole summary and
-    the number of yearly rows, in one aggregation over a union (no join)."""
-    trend = yearly_precipitation_trend(m, district, month)
-    stacked = trend.select(
-        F.lit(None).cast("string").alias("district"),
-        "year",
-        "precipitation_hours",
-        "precipitation_sum_mm",
-    ).unionByName(
-        m.select(
-            "district",
-            F.lit(None).cast("int").alias("year"),
-            F.lit(None).cast("double").alias("precipitation_hours"),
-            F.lit(None).cast("double").alias("precipitation_sum_mm"),
-        )
-    )
-    return stacked.agg(
-        F.coalesce(F.avg("precipitation_hours"), F.lit(0.0)).alias("avg_hours"),
-        F.coalesce(F.avg("precipitation_sum_mm"), F.lit(0.0)).alias("avg_mm"),
-        F.count_distinct("district").alias("districts"),
+    the number of yearly rows. Each summary row counts once for its year and once for
+    its district, so the summary is read once."""
+    sel = _selected(district, None, month)
+    hours, mm = (F.when(sel, F.coalesce(c, F.lit(0.0))) for c in ("precipitation_hours_h", "precipitation_sum_mm"))
+    by_year = F.struct(F.col("year").alias("year"), F.lit(None).cast("string").alias("district"), hours.alias("h"), mm.alias("mm"))
+    nothing = F.lit(None).cast("double")
+    by_district = F.struct(F.lit(None).cast("int").alias("year"), F.col("district").alias("district"), nothing.alias("h"), nothing.alias("mm"))
+    groups = m.select(F.inline(F.array(by_year, by_district))).groupBy("year", "district").agg(F.avg("h").alias("h"), F.avg("mm").alias("mm"))
+    of_year = {c: F.when(F.col("year").isNotNull(), F.coalesce(c, F.lit(0.0))) for c in ("h", "mm")}
+    return groups.agg(
+        F.coalesce(F.avg(of_year["h"]), F.lit(0.0)).alias("avg_hours"),
+        F.coalesce(F.avg(of_year["mm"]), F.lit(0.0)).alias("avg_mm"),
+        F.count("district").alias("districts"),
         F.count("year").alias("years"),
     )
 
@@ -233,7 +228,7 @@ def wettest_month_per_district(m: DataFrame) -> DataFrame:
     """Per district, the calendar month with the most millimetres over all years;
     the later month wins ties. One aggregation keeps ``max(struct(total, month))``."""
     totals = m.groupBy("district", "month").agg(
-        F.sum(F.coalesce("precipitation_sum_mm", F.lit(0.0))).alias("total")
+        total_2dp(F.sum(hundredths(F.coalesce("precipitation_sum_mm", F.lit(0.0))))).alias("total")
     )
     best = totals.groupBy("district").agg(F.max(F.struct("total", "month")).alias("_best"))
     return best.select(
@@ -248,7 +243,7 @@ def top_precipitation_districts(m: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` districts with the most millimetres overall, ties by name."""
     return (
         m.groupBy("district")
-        .agg(F.sum(F.coalesce("precipitation_sum_mm", F.lit(0.0))).alias("total_precipitation_mm"))
+        .agg(total_2dp(F.sum(hundredths(F.coalesce("precipitation_sum_mm", F.lit(0.0))))).alias("total_precipitation_mm"))
         .orderBy(F.desc("total_precipitation_mm"), "district")
         .limit(k)
     )

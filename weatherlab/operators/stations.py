@@ -54,12 +54,6 @@ SELECT DISTINCT ON (location_id) {", ".join(STATION_COLUMNS)}
 FROM stations
 """
 
-# District of each named station.
-STATION_DISTRICTS_SQL = """
-SELECT DISTINCT location_id, city_name AS district
-FROM stations
-WHERE city_name IS NOT NULL AND city_name <> ''
-"""
 
 # The first five registry rows by id, copies included.
 STATION_PREVIEW_SQL = f"""

@@ -18,7 +18,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from weatherlab.models.run import export_reports, start_run
+from weatherlab.models.run import export_reports, load_run, start_run
 from weatherlab.operators import climate, quality
 from weatherlab.operators.stations import clean_stations
 from weatherlab.plans import dashboard, models
@@ -27,6 +27,7 @@ from weatherlab.session import job_session
 from weatherlab.sources import delivered, files
 from weatherlab.sources.catalog import register_weather_catalog
 from weatherlab.sources.current_table import upsert_current
+from weatherlab.sources.csv_files import load_csv_folders
 from weatherlab.sources.tables import read_delivered_lines, read_observations, read_stations
 from weatherlab.streaming import jobs as streams
 
@@ -116,7 +117,19 @@ def _et_reports(spark: SparkSession, a) -> None:
     export_reports(run, os.path.join(a.out, "reports")).show(truncate=False)
 
 
+def _et_scenarios(spark: SparkSession, a) -> None:
+    """Write the report tables of the run that ``et-models`` saved under ``--data``, without fitting."""
+    export_reports(load_run(spark, a.data), os.path.join(a.out, "reports")).show(truncate=False)
+
+
+def _load_csv(spark: SparkSession, a) -> None:
+    """Load the CSV folders ``--weather`` and ``--locations`` as tables under ``out``, ready for ``--data``."""
+    load_csv_folders(spark, a.weather, a.locations, a.out)
+
+
 BATCH_JOBS = {
+    "load-csv": _load_csv,
+    "et-scenarios": _et_scenarios,
     "current-observations": _current_observations,
     "dashboard-summary": _dashboard_summary,
     "district-report": _district_report,
@@ -137,14 +150,14 @@ BATCH_JOBS = {
 
 STREAM_JOBS = {
     "stream-current": lambda spark, a: streams.current_observations_stream(
-        spark, a.landing, a.out, a.once, granularity=a.granularity
+        spark, a.landing, a.out, a.once, a.files_per_batch, a.granularity
     ),
     "stream-monthly-summary": lambda spark, a: streams.monthly_summary_stream(
-        spark, a.landing, read_stations(spark, a.data), a.out, a.once
+        spark, a.landing, read_stations(spark, a.data), a.out, a.once, a.files_per_batch
     ),
-    "stream-radiation-share": lambda spark, a: streams.high_radiation_share_stream(spark, a.landing, a.out, a.once),
-    "stream-extreme-alerts": lambda spark, a: streams.extreme_day_alerts_stream(spark, a.landing, a.out, a.once),
-    "stream-station-last-seen": lambda spark, a: streams.station_last_seen_stream(spark, a.landing, a.out, a.once),
+    "stream-radiation-share": lambda spark, a: streams.high_radiation_share_stream(spark, a.landing, a.out, a.once, a.files_per_batch),
+    "stream-extreme-alerts": lambda spark, a: streams.extreme_day_alerts_stream(spark, a.landing, a.out, a.once, a.files_per_batch),
+    "stream-station-last-seen": lambda spark, a: streams.station_last_seen_stream(spark, a.landing, a.out, a.once, a.files_per_batch),
 }
 
 
@@ -154,8 +167,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", help="folder with the landed tables")
     parser.add_argument("--landing", help="folder of landed observation files (streaming jobs)")
     parser.add_argument("--out", help="output location")
-    parser.add_argument("--locations", help="folder of delivered location CSV files (register-catalog)")
-    parser.add_argument("--weather", help="folder of delivered weather CSV files (register-catalog)")
+    parser.add_argument("--locations", help="folder of delivered location CSV files")
+    parser.add_argument("--weather", help="folder of delivered weather CSV files")
+    parser.add_argument("--files-per-batch", type=int, help="streaming: at most so many files in a micro-batch (default: all)")
     parser.add_argument("--once", action="store_true", help="streaming: process what is there, then stop")
     parser.add_argument(
         "--granularity", choices=["month", "day"], default="month", help="partitioning of the stored current table"

@@ -11,6 +11,7 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weatherlab.models import elastic_net, training
 from weatherlab.models import features as feat
@@ -19,8 +20,9 @@ from weatherlab.operators.districts import low_et_days_by_district as by_distric
 from weatherlab.plans.base import current, stations
 from weatherlab.schema import ET_FEATURES, ET_LABEL
 from weatherlab.session import work_dir
+from weatherlab.sources.tables import read_observations
 
-_RUNS: dict[tuple[str, str], EtRun] = {}
+_RUNS: dict[tuple, EtRun] = {}
 _LOCK = threading.Lock()
 
 
@@ -29,8 +31,9 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def et_run(spark: SparkSession, data_dir: str) -> EtRun:
-    """The modelling run for ``data_dir`` in this application, fitted on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The modelling run for the observations in ``data_dir`` as they are now, fitted on first use."""
+    files = read_observations(spark, data_dir).agg(F.max("_metadata.file_modification_time"), F.count("*")).first()
+    key = (spark.sparkContext.applicationId, data_dir, *files)
     with _LOCK:
         if key not in _RUNS:
             _RUNS[key] = start_run(spark, feature_rows(spark, data_dir), work_dir(spark, "et-run"))
@@ -120,9 +123,6 @@ def et_scenario_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def et_elastic_net_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact elastic-net fit on all standardized May rows (see ``models.elastic_net``)."""
-    rows = feature_rows(spark, data_dir)
-    scaled = feat.et_feature_scaling(rows).join(rows.select("location_id", "date", ET_LABEL), ["location_id", "date"])
-    z = [f"z_{c}" for c in ET_FEATURES]
-    w, b = elastic_net.fit_elastic_net(scaled, z, ET_LABEL)
+    w, b = elastic_net.fit_standardized(feature_rows(spark, data_dir), ET_FEATURES, ET_LABEL)
     out = [(c, float(v)) for c, v in zip(ET_FEATURES, w)] + [("Intercept", b)]
     return spark.createDataFrame(out, "feature string, coefficient double")

@@ -10,7 +10,8 @@ table as it was: the upsert is idempotent, which is what makes a replayed
 streaming micro-batch harmless.
 
 The merged partitions are first written to a staging folder of this run and
-then copied over, so the job never overwrites files it is still reading.
+then copied over, so the job never overwrites files it is still reading. If it
+breaks off while copying, the next upsert first finishes the copy.
 
 Month partitions keep files large at moderate sizes; at very large sizes, day
 partitions make a batch of late rows rewrite only the days it touches.
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from weatherlab.operators.current import CURRENT_COLUMNS, current_observations
 
 PARTITION_COLUMNS = ["year", "month"]
+STAGING = "_staging-"
+COPIED = "_COPIED"
 GRANULARITIES = {"month": ["year", "month"], "day": ["year", "month", "day"]}
 
 
@@ -36,19 +39,46 @@ def partition_columns(granularity: str = "month") -> list[str]:
     return GRANULARITIES[granularity]
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    files, place = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in files.listStatus(place)) if files.exists(place) else []
+
+
+def has_partitions(spark: SparkSession, path: str, column: str = PARTITION_COLUMNS[0]) -> bool:
+    """Whether a folder holds partitions. A first write that broke off may leave it without any."""
+    return any(name.startswith(f"{column}=") for name in names_in(spark, path))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging), recursively."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+    files, place = _file_system(spark, path)
+    files.delete(place, True)
+
+
+def finish_interrupted_copy(spark: SparkSession, table_path: str, cols: list[str]) -> None:
+    """Repeat the copy of a complete staging folder that an earlier run left behind.
+
+    The run broke off while it replaced partitions, so some may be missing from
+    the table; the staging folder has all their rows. It is then marked as
+    copied and left to a retention job.
+    """
+    for name in names_in(spark, table_path):
+        staging = os.path.join(table_path, name)
+        if name.startswith(STAGING) and {"_SUCCESS", COPIED} & set(names_in(spark, staging)) == {"_SUCCESS"}:
+            _write_partitions(spark.read.parquet(staging), table_path, cols, dynamic=True, regroup=False)
+            files, mark = _file_system(spark, os.path.join(staging, COPIED))
+            files.create(mark).close()
 
 
 def with_partitions(df: DataFrame, granularity: str = "month") -> DataFrame:
@@ -72,13 +102,14 @@ def upsert_current(
     partitions at planning time.
     """
     cols = partition_columns(granularity)
+    finish_interrupted_copy(spark, table_path, cols)
     incoming = with_partitions(current_observations(landed), granularity).persist()
     parts = [tuple(r) for r in incoming.select(*cols).distinct().collect()]
     months = sorted({(p[0], p[1]) for p in parts})
     if not parts:
         incoming.unpersist()
         return []
-    if not path_exists(spark, table_path):
+    if not has_partitions(spark, table_path):
         _write_partitions(incoming, table_path, cols, dynamic=False)
         incoming.unpersist()
         return months
@@ -86,7 +117,7 @@ def upsert_current(
     merged = with_partitions(
         current_observations(stored.drop(*cols).unionByName(incoming.drop(*cols))), granularity
     )
-    staging = os.path.join(table_path, f"_staging-{uuid.uuid4().hex[:12]}")
+    staging = os.path.join(table_path, f"{STAGING}{uuid.uuid4().hex[:12]}")
     _write_partitions(merged, staging, cols, dynamic=False)
     # Staged files already hold one partition each, so the copy needs no regrouping.
     _write_partitions(spark.read.parquet(staging), table_path, cols, dynamic=True, regroup=False)
