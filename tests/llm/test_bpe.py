@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.rows import odd_documents
-from weatherlab.llm.bpe import ByteBpe, read_ranks, tokens_with_digests
+from weatherlab.llm.bpe import ByteBpe, decode_tokens, encode_texts, read_ranks, tokens_with_digests
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = st.one_of(st.sampled_from(["'s", "'re", "'ll", "'", " ", "  ", "\n", "\r\n", " ", "a", "Re", "1", "½", "é", "中", "."]), st.characters(exclude_categories=["Cs"]))
@@ -44,4 +44,6 @@ def test_odd_rows(spark, ranks, library):
     assert sorted((str(r.doc_id), r.ids, r.decoded_sha256) for r in found) == sorted(
         (str(i), library.encode_ordinary(t), hashlib.sha256(t.encode()).hexdigest()) for i, t in texts
     )
+    decoded = decode_tokens(encode_texts(docs, ranks), ranks, ["doc_id"]).collect()
+    assert sorted((str(r.doc_id), bytes(r.bytes)) for r in decoded) == sorted((str(i), t.encode()) for i, t in texts)
     assert tokens_with_digests(docs.limit(0), ranks).collect() == []

@@ -15,13 +15,13 @@ import sys
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Code points with the Unicode property White_Space.
@@ -36,7 +36,7 @@ IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_WHITE, AFTER_SPACE, CLOSED, WANTS_1, WANTS_
 ENDINGS = {"s": ENDING_1, "t": ENDING_1, "m": ENDING_1, "d": ENDING_1, "re": ENDING_2, "ve": ENDING_2, "ll": ENDING_2}
 
 #: A worker forgets its merged pieces when it has so many.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 #: So many characters are cut into pieces at once, or one longer text.
 CHUNK_CHARS = 1 << 20
 BLOCK = 64
@@ -280,9 +280,29 @@ def tokens_with_digests(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool
     """Per row of ``docs``: ``doc_id``, its ``ids`` if wanted, ``n_tokens``, and SHA-256 digests.
 
     ``ids_sha256`` is that of the ids as text, ``decoded_sha256`` that of the
-    bytes decoded from them, which equals the text's own.
+    bytes decoded from them, which equals the text's own. Ids are decoded where
+    they arise, so that they needn't travel between two steps.
     """
-    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
-    tokens = encode_texts(docs, ranks).select("*", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"))
-    keep = ["doc_id", *["ids"] * keep_ids, "n_tokens", "ids_sha256"]
-    return decode_tokens(tokens, ranks, keep).select(*keep, F.sha2("bytes", 256).alias("decoded_sha256"))
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = ByteBpe(shared.value)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                rows = batch.slice(at, ROWS)
+                ids, stops = coder.encode(rows.column("text").to_pylist())
+                ends = coder.ends(ids, stops)
+                digests = [
+                    (sha256(" ".join(map(str, ids[a:b].tolist())).encode()).hexdigest(), sha256(coder.decode(ids[a:b], ends[a:b])).hexdigest())
+                    for a, b in zip(stops, stops[1:])
+                ]
+                columns = {"doc_id": rows.column("doc_id")}
+                if keep_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(stops.astype(np.int32), pa.array(ids))
+                columns |= {"n_tokens": np.diff(stops), "ids_sha256": [a for a, _ in digests], "decoded_sha256": [b for _, b in digests]}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    narrow = docs.select("doc_id", "text")
+    kind = narrow.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, {'ids array<int>, ' * keep_ids}n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return narrow.mapInArrow(encode, schema)
