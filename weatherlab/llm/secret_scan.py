@@ -38,6 +38,7 @@ LEAST = {"assign": 12, "access": 18, "hex": 16, "random": 20}
 #: Characters that long strings are made of, besides letters and digits.
 SYMBOLS = "+/_=-"
 RUN_CHARS = np.array([chr(c).isalnum() or chr(c) in SYMBOLS for c in range(128)] + [False])
+LONG = re.compile("[A-Za-z0-9+/_=-]{16,}")
 HEX_DIGITS = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -102,9 +103,13 @@ def length_class(n: int) -> int:
 
 
 def ordinary_names(text: str) -> list[tuple[int, int]]:
-    """Length class and result of a name of each length, made of words at a place that depends on the text."""
+    """Length class and result of a name of each length, made of words at a place that depends on the text.
+
+    Long strings there are left out, since they may be secrets.
+    """
     start = zlib.crc32(text.encode()) % max(1, len(text) - 4 * LENGTHS[-1])
-    name = "".join(map(str.capitalize, re.findall("[A-Za-z]+", text[start : start + 4 * LENGTHS[-1]])))
+    words = re.findall("[A-Za-z]+", LONG.sub(" ", text[start : start + 4 * LENGTHS[-1]]))
+    name = "".join(map(str.capitalize, words))
     return [(i, randomness_step(name[:n], BASE64)) for i, n in enumerate(LENGTHS) if len(name) >= n]
 
 
