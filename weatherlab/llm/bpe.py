@@ -287,13 +287,14 @@ def tokens_with_digests(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = ByteBpe(shared.value)
+        numerals = list(map(str, range(len(coder.sizes))))
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = batch.slice(at, ROWS)
                 ids, stops = coder.encode(rows.column("text").to_pylist())
                 ends = coder.ends(ids, stops)
                 digests = [
-                    (sha256(" ".join(map(str, ids[a:b].tolist())).encode()).hexdigest(), sha256(coder.decode(ids[a:b], ends[a:b])).hexdigest())
+                    (sha256(" ".join(map(numerals.__getitem__, ids[a:b].tolist())).encode()).hexdigest(), sha256(coder.decode(ids[a:b], ends[a:b])).hexdigest())
                     for a, b in zip(stops, stops[1:])
                 ]
                 columns = {"doc_id": rows.column("doc_id")}
