@@ -30,8 +30,8 @@ def sign_code(vector: str) -> Column:
 
 
 def segments(rows: int) -> list[tuple[int, int]]:
-    """Start and width of segments about as wide as the number of rows has bits, so that few codes share one."""
-    count = max(2, round(BITS / max(4, math.log2(max(2, rows)))))
+    """Start and width of segments no wider than the number of rows has bits: in wider ones most lookups find nothing."""
+    count = max(2, math.ceil(BITS / max(4, math.log2(max(2, rows)))))
     edges = [BITS * i // count for i in range(count + 1)]
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
