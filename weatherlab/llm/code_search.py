@@ -38,53 +38,58 @@ def segments(rows: int) -> list[tuple[int, int]]:
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     """The first ``k`` rows of each query by distance, then id."""
-    order = Window.partitionBy("query_id").orderBy("distance", "id")
+    order = Window.partitionBy("query").orderBy("distance", "id", "code")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _values(code: str, parts: list[tuple[int, int]]) -> Column:
+    """The code's segments, one row each with its number ``part``."""
+    return F.posexplode(F.array(*[F.shiftrightunsigned(code, a).bitwiseAND((1 << width) - 1) for a, width in parts])).alias("part", "value")
+
+
 def top_k(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows of ``codes`` nearest to each row of ``queries`` by Hamming distance.
 
-    Both have ``id`` and ``code`` (a long); rows where either is NULL are left
-    out, and an id with several codes is several rows. Among equal distances
-    smaller ids come first. A query that is in ``codes`` finds itself. Returns
-    ``query_id``, ``rank`` from 1, ``id`` and ``distance``; fewer than ``k``
-    rows per query only if ``codes`` has fewer.
+    Both have ``id`` and ``code`` (a long). Rows where either is NULL are left
+    out, repeated rows count once, and an id with several codes is several
+    rows. Among equal distances smaller ids come first. A query that is in
+    ``codes`` finds itself. Returns ``query_id``, ``rank`` from 1, ``id`` and
+    ``distance``; fewer than ``k`` rows per query only if ``codes`` has fewer.
+
+    Queries with one code are searched once. A lookup passes on only codes as
+    near as the ``k``-th neighbour known so far, its ``bound``.
     """
-    same = Window.partitionBy("code").orderBy("id")
-    rows = codes.select("id", "code").where("id IS NOT NULL AND code IS NOT NULL")
+    rows = codes.select("id", "code").where("id IS NOT NULL AND code IS NOT NULL").distinct()
     # Of rows with one code, only the first k can be among the nearest.
-    rows = stored(rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k).drop("place"), "codes")
+    place = F.row_number().over(Window.partitionBy("code").orderBy("id"))
+    rows = stored(rows.withColumn("place", place).where(F.col("place") <= k).drop("place"), "codes")
     distinct = rows.select("code").distinct()
     count, wanted = distinct.count(), min(k, rows.count())
     parts = segments(count)
-    part_of = F.array(*[F.shiftrightunsigned("code", a).bitwiseAND((1 << width) - 1) for a, width in parts])
-    index = stored(distinct.select("code", F.posexplode(part_of).alias("part", "value")), "code_index")
-    open_queries = stored(
-        queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).where("query_id IS NOT NULL AND query IS NOT NULL").distinct(),
-        "queries",
-    )
-    query_parts = F.posexplode(F.array(*[F.shiftrightunsigned("query", a).bitwiseAND((1 << w) - 1) for a, w in parts]))
+    index = stored(distinct.select("code", _values("code", parts)), "code_index")
+    asked = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).where("query_id IS NOT NULL AND query IS NOT NULL")
+    asked = stored(asked.distinct(), "queries")
+    still_open = stored(asked.select("query", F.lit(BITS).alias("bound")).distinct(), "open_queries")
     spark = codes.sparkSession
-    id_type, query_type = rows.schema["id"].dataType.simpleString(), open_queries.schema["query_id"].dataType.simpleString()
-    best = spark.createDataFrame([], f"query_id {query_type}, query long, id {id_type}, distance int")
-    done = []
+    best = spark.createDataFrame([], f"query long, id {rows.schema['id'].dataType.simpleString()}, code long, distance int, rank int")
+    done = [best]
     radius = 0
-    while wanted and open_queries.count():
+    while wanted and still_open.count():
         masks = [(p, sum(1 << b for b in bits)) for p, (_, width) in enumerate(parts) for bits in combinations(range(width), radius)]
         changed = spark.createDataFrame(masks, "part int, mask long")
-        probes = open_queries.select("query_id", "query", query_parts.alias("part", "own")).join(changed, "part")
-        met = probes.select("query_id", "query", "part", F.col("own").bitwiseXOR(F.col("mask")).alias("value")).join(index, ["part", "value"])
+        probes = still_open.select("query", "bound", _values("query", parts)).join(changed, "part")
+        probes = probes.select("query", "bound", "part", F.col("value").bitwiseXOR(F.col("mask")).alias("value")).alias("p")
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
-        found = met.select("query_id", "query", "code").distinct().join(rows, "code").select("query_id", "query", "id", distance.alias("distance"))
-        best = stored(_nearest(best.unionByName(found).distinct(), wanted), "neighbours")
+        same = (F.col("p.part") == F.col("i.part")) & (F.col("p.value") == F.col("i.value"))
+        met = probes.join(index.alias("i"), same & (distance <= F.col("bound"))).select("query", "code").distinct()
+        found = met.join(rows, "code").select("query", "id", "code", distance.alias("distance"))
+        best = stored(_nearest(best.drop("rank").unionByName(found).distinct(), wanted), "neighbours")
         covered = len(parts) * (radius + 1) - 1
-        proven = best.groupBy("query_id", "query").agg(F.count("*").alias("n"), F.max("distance").alias("last"))
-        proven = proven.where((F.col("n") >= wanted) & (F.col("last") <= covered)).select("query_id", "query")
-        done.append(best.join(proven, ["query_id", "query"], "left_semi"))
-        best = best.join(proven, ["query_id", "query"], "left_anti").drop("rank")
-        open_queries = stored(open_queries.join(proven, ["query_id", "query"], "left_anti"), "queries")
+        reached = best.groupBy("query").agg(F.when(F.count("*") >= wanted, F.max("distance")).alias("last"))
+        proven = reached.where(F.col("last") <= covered)
+        done.append(best.join(proven, "query", "left_semi"))
+        best = best.join(proven, "query", "left_anti")
+        unproven = still_open.select("query").join(reached, "query", "left").where(F.coalesce("last", F.lit(BITS)) > covered)
+        still_open = stored(unproven.select("query", F.coalesce("last", F.lit(BITS)).alias("bound")), "open_queries")
         radius += 1
-    if not done:
-        return best.select("query_id", F.lit(1).alias("rank"), "id", "distance")
-    return reduce(DataFrame.unionByName, done).select("query_id", "rank", "id", "distance")
+    return asked.join(reduce(DataFrame.unionByName, done), "query").select("query_id", "rank", "id", "distance")
