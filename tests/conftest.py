@@ -57,7 +57,7 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the landed tables of ``data_dir`` as views."""
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for name in ("observations", "stations", "delivered_lines"):
+    for name in ("observations", "stations", "station_districts", "delivered_lines"):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -381,45 +381,40 @@ WHERE precipitation_sum > 50 AND wind_gusts > 50""",
 )
 
 
+def longest_runs(days: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` and year, the longest run of consecutive days in ``state`` dry and wet.
+
+    ``days`` has one row per key and date with a known state. Runs are found as
+    islands: within a key, year and state, ``day of year - row_number`` is
+    constant along consecutive days. No window holds more than 366 rows.
+    """
+    days = days.withColumn("year", F.year("date"))
+    order = Window.partitionBy(key, "year", "state").orderBy("date")
+    islands = days.withColumn("_island", F.dayofyear("date") - F.row_number().over(order))
+    runs = islands.groupBy(key, "year", "state", "_island").agg(F.count(F.lit(1)).alias("days"), F.min("date").alias("start"))
+    # Of equally long runs, the one with the most days after it in the year is the earliest.
+    place = F.struct("days", (-F.dayofyear("start")).alias("_earlier"), "start")
+    longest = runs.groupBy(key, "year").agg(*[F.max(F.when(F.col("state") == s, place)).alias(s) for s in ("dry", "wet")])
+    parts = [(F.coalesce(f"{s}.days", F.lit(0)).alias(f"longest_{s}_days"), F.col(f"{s}.start").alias(f"{s}_start")) for s in ("dry", "wet")]
+    return longest.select(key, "year", *[c for part in parts for c in part])
+
+
 def station_dry_wet_spells(current: DataFrame) -> DataFrame:
     """Per station and year, the longest run of consecutive dry days (no
     precipitation) and of rainy days, with the day each run starts.
 
     A missing day or a day without a precipitation value ends a run; runs stop
-    at the year's end. Runs are found as islands: within a station, year and
-    state, ``day of year - row_number`` is constant along consecutive days. The
-    windows are partitioned by station, year and state, so none holds more
-    than 366 rows however large one station's history is.
+    at the year's end.
     """
     days = current.select(
         "location_id",
         "date",
-        F.year("date").alias("year"),
         F.when(F.col("precipitation_sum") > 0, F.lit("wet"))
         .when(F.col("precipitation_sum") == 0, F.lit("dry"))
         .alias("state"),
     ).where(F.col("state").isNotNull())
-    order = Window.partitionBy("location_id", "year", "state").orderBy("date")
-    islands = days.withColumn("_island", F.dayofyear("date") - F.row_number().over(order))
-    runs = islands.groupBy("location_id", "year", "state", "_island").agg(
-        F.count(F.lit(1)).alias("_days"), F.min("date").alias("_start")
-    )
-    longest = runs.groupBy("location_id", "year").agg(
-        F.max(F.when(F.col("state") == "dry", F.struct("_days", F.date_diff(F.lit("9999-12-31").cast("date"), "_start").alias("_later")))).alias("_dry"),
-        F.max(F.when(F.col("state") == "wet", F.struct("_days", F.date_diff(F.lit("9999-12-31").cast("date"), "_start").alias("_later")))).alias("_wet"),
-    )
-
-    def start(side: str):
-        return F.date_sub(F.lit("9999-12-31").cast("date"), F.col(f"{side}._later"))
-
-    return longest.select(
-        "location_id",
-        "year",
-        F.coalesce(F.col("_dry._days"), F.lit(0)).cast("long").alias("longest_dry_days"),
-        start("_dry").alias("dry_spell_start"),
-        F.coalesce(F.col("_wet._days"), F.lit(0)).cast("long").alias("longest_wet_days"),
-        start("_wet").alias("wet_spell_start"),
-    )
+    runs = longest_runs(days, "location_id")
+    return runs.withColumnsRenamed({"dry_start": "dry_spell_start", "wet_start": "wet_spell_start"})
 
 
 # Longest dry and rainy runs per station and year (earliest run wins ties).

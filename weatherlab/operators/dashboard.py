@@ -107,19 +107,32 @@ def dashboard_slice(m: DataFrame, district=None, year=None, month=None) -> DataF
     )
 
 
+# Headline figures and the summary columns that they are means of.
+KPIS = {
+    "avg_min_temperature": "min_temperature_c",
+    "avg_max_temperature": "max_temperature_c",
+    "avg_mean_temperature": "mean_temperature_c",
+    "avg_wind_speed": "avg_wind_speed_kmh",
+    "avg_radiation": "avg_shortwave_radiation_mj_m2",
+    "avg_evapotranspiration": "avg_evapotranspiration_mm",
+}
+
+
+def overview_kpis_all_selections(m: DataFrame, district=None, year=None, month=None) -> DataFrame:
+    """``overview_kpis`` of every selection with at least one summary row.
+
+    A NULL district, year or month stands for all of them. The selectors keep
+    only the selections that name them.
+    """
+    figures = [F.avg(c).alias(name) for name, c in KPIS.items()]
+    return m.cube("district", "year", "month").agg(F.count(F.lit(1)).alias("summary_rows"), *figures).where(_selected(district, year, month))
+
+
 def overview_kpis(m: DataFrame, district=None, year=None, month=None) -> DataFrame:
     """Unweighted means of the monthly figures over a selection; no row if it is empty."""
     return (
         m.where(_selected(district, year, month))
-        .agg(
-            F.avg("min_temperature_c").alias("avg_min_temperature"),
-            F.avg("max_temperature_c").alias("avg_max_temperature"),
-            F.avg("mean_temperature_c").alias("avg_mean_temperature"),
-            F.avg("avg_wind_speed_kmh").alias("avg_wind_speed"),
-            F.avg("avg_shortwave_radiation_mj_m2").alias("avg_radiation"),
-            F.avg("avg_evapotranspiration_mm").alias("avg_evapotranspiration"),
-            F.count(F.lit(1)).alias("_rows"),
-        )
+        .agg(*[F.avg(c).alias(name) for name, c in KPIS.items()], F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > 0)
         .drop("_rows")
     )
@@ -419,3 +432,9 @@ DISTRICT_MONTHLY_ANOMALIES_SQL = _on_summary(
        precipitation_sum_mm - avg(precipitation_sum_mm) OVER w AS precipitation_anomaly_mm
 FROM m WINDOW w AS (PARTITION BY district, month)"""
 )
+
+# Headline means of every selection of district, year and month.
+OVERVIEW_KPIS_ALL_SELECTIONS_SQL = _on_summary(
+    f"""SELECT district, year, month, count(*) AS summary_rows, {", ".join(f"avg({c}) AS {name}" for name, c in KPIS.items())}
+FROM m GROUP BY CUBE (district, year, month)"""
+)

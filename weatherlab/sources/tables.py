@@ -31,6 +31,11 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stations")
 
 
+def read_station_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each station belonged to a district."""
+    return read_table(spark, data_dir, "station_districts")
+
+
 def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw delivered CSV files, one row per physical line."""
     return read_table(spark, data_dir, "delivered_lines")
