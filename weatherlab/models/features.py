@@ -41,10 +41,15 @@ def prepare_features(df: DataFrame, features=ET_FEATURES, label: str = ET_LABEL)
     return typed.dropna(subset=[*features, label])
 
 
+def rows_to_predict(current: DataFrame, month: int = MAY) -> DataFrame:
+    """May rows (every year, every station id) with the five features; the label may be missing."""
+    rows = filter_month(current, month).withColumn("sunshine_hours", F.col("sunshine_duration") / 3600)
+    return rows.dropna(subset=ET_FEATURES).select("location_id", "date", *ET_FEATURES, ET_LABEL)
+
+
 def et_feature_rows(current: DataFrame, month: int = MAY) -> DataFrame:
     """May rows (every year, every station id) with the five features and the label."""
-    rows = filter_month(current, month).withColumn("sunshine_hours", F.col("sunshine_duration") / 3600)
-    return prepare_features(rows).select("location_id", "date", *ET_FEATURES, ET_LABEL)
+    return prepare_features(rows_to_predict(current, month))
 
 
 def below_target(threshold: float = TARGET_ET_MM, column: str = ET_LABEL) -> Column:

@@ -123,19 +123,15 @@ def start_run(spark: SparkSession, feature_rows: DataFrame, folder: str) -> EtRu
         model.write().overwrite().save(os.path.join(folder, "models", name.replace(" ", "_")))
         m = training.regression_metrics(model.transform(valid)).first()
         scores[name] = (m["rmse"], m["r2"], m["mae"])
+    training.comparison_frame(spark, scores).write.mode("overwrite").parquet(os.path.join(folder, "scores"))
     return EtRun(spark, folder, rows, models, scores)
 
 
 def load_run(spark: SparkSession, folder: str) -> EtRun:
-    """Reopen a stored run: its rows and saved models, rescored on validation rows."""
+    """Reopen a stored run: its rows, saved models and validation scores. Nothing is fitted or scored again."""
     rows = spark.read.parquet(os.path.join(folder, "feature_rows"))
-    valid = rows.where(~F.col("is_training")).drop("is_training")
-    models, scores = {}, {}
-    for name in training.MODEL_ORDER:
-        model = PipelineModel.load(os.path.join(folder, "models", name.replace(" ", "_")))
-        models[name] = model
-        m = training.regression_metrics(model.transform(valid)).first()
-        scores[name] = (m["rmse"], m["r2"], m["mae"])
+    scores = {r.model: (r.rmse, r.r2, r.mae) for r in spark.read.parquet(os.path.join(folder, "scores")).collect()}
+    models = {name: PipelineModel.load(os.path.join(folder, "models", name.replace(" ", "_"))) for name in scores}
     return EtRun(spark, folder, rows, models, scores)
 
 

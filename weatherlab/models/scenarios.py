@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherlab.models.features import TARGET_ET_MM, below_target
-from weatherlab.schema import ET_FEATURES, ET_FREE_FEATURES, ET_PINNED_FEATURES
+from weatherlab.schema import ET_FEATURES, ET_FREE_FEATURES, ET_LABEL, ET_PINNED_FEATURES
 
 ACHIEVED = "TARGET ACHIEVED"
 NOT_MET = "TARGET NOT MET"
@@ -45,6 +45,20 @@ def baseline_scenario(features: DataFrame, model: Transformer, threshold: float
     return scored.select(*ET_FEATURES, "prediction", (F.col("prediction") < threshold).alias("achieved"))
 
 
+def fill_missing_evapotranspiration(rows: DataFrame, model: Transformer) -> DataFrame:
+    """Observed evapotranspiration, the model's value, and the observed one completed by the model's.
+
+    ``rows`` has the five features, none of them NULL (see ``features.rows_to_predict``).
+    """
+    return model.transform(rows).select(
+        "location_id",
+        "date",
+        ET_LABEL,
+        F.col("prediction").alias(f"predicted_{ET_LABEL}"),
+        F.coalesce(ET_LABEL, "prediction").alias(f"filled_{ET_LABEL}"),
+    )
+
+
 def what_if_predictions(
     features: DataFrame, model: Transformer, pinned: dict[str, float] | None
 ) -> DataFrame:

@@ -66,6 +66,16 @@ def current_observations(
     return latest.select("location_id", "date", *[F.col(f"_row.{c}").alias(c) for c in ordered])
 
 
+def last_by_file(observations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per (location_id, date): that of the last line of the last file by name.
+
+    For files whose times tell nothing about the order of deliveries.
+    ``observations`` has ``source_file`` and ``line_no``.
+    """
+    rows = valid_observations(observations).select("location_id", "date", F.struct("source_file", "line_no", *columns).alias("_row"))
+    return rows.groupBy("location_id", "date").agg(F.max("_row").alias("_row")).select("location_id", "date", *[f"_row.{c}" for c in columns])
+
+
 # --- The same results in DuckDB SQL, for tests ---------------------------
 
 def _duck_valid_date(expr: str) -> str:

@@ -20,8 +20,9 @@ from pyspark.sql import SparkSession
 
 from weatherlab.models.run import export_reports, load_run, start_run
 from weatherlab.operators import climate, quality
+from weatherlab.operators.dashboard import overview_kpis_all_selections
 from weatherlab.operators.stations import clean_stations
-from weatherlab.plans import dashboard, models
+from weatherlab.plans import dashboard, ingest, models, refresh
 from weatherlab.plans.base import current, stations
 from weatherlab.session import job_session
 from weatherlab.sources import delivered, files
@@ -32,6 +33,10 @@ from weatherlab.sources.tables import read_delivered_lines, read_observations, r
 from weatherlab.streaming import jobs as streams
 
 
+#: What reports can sum up, and its unit.
+MEASURES = {climate.PRECIPITATION_HOURS: "hours", climate.PRECIPITATION_MM: "mm"}
+
+
 def _current_observations(spark: SparkSession, a) -> None:
     """Upsert landed observations into the current table at ``out/current``."""
     upsert_current(spark, read_observations(spark, a.data), os.path.join(a.out, "current"), a.granularity)
@@ -44,8 +49,8 @@ def _dashboard_summary(spark: SparkSession, a) -> None:
 
 
 def _district_report(spark: SparkSession, a) -> None:
-    report = climate.district_monthly_report(current(spark, a.data, ["precipitation_hours", "temp_mean"]), stations(spark, a.data))
-    files.write_text(files.district_report_lines(report), a.out)
+    report = climate.district_monthly_report(current(spark, a.data, [a.measure, "temp_mean"]), stations(spark, a.data), a.measure)
+    files.write_text(files.district_report_lines(report, MEASURES[a.measure]), a.out)
 
 
 def _highest_precipitation(spark: SparkSession, a) -> None:
@@ -127,8 +132,33 @@ def _load_csv(spark: SparkSession, a) -> None:
     load_csv_folders(spark, a.weather, a.locations, a.out)
 
 
+def _csv_report(spark: SparkSession, a) -> None:
+    """Load the CSV folders ``--weather`` and ``--locations`` and write the monthly station report."""
+    ingest.csv_folders_to_district_report(spark, a.weather, a.locations, a.out, a.measure)
+
+
+def _fill_evapotranspiration(spark: SparkSession, a) -> None:
+    """Complete the May record of ``--data`` by the best model that ``et-models`` saved under ``--models``."""
+    models.fill_missing_evapotranspiration(spark, a.data, a.models).write.mode("overwrite").parquet(a.out)
+
+
+def _refresh_summary(spark: SparkSession, a) -> None:
+    """Merge the observations of ``--data`` into the current table and the monthly summary under ``out``."""
+    refresh.refresh_monthly_summary(spark, read_observations(spark, a.data), read_stations(spark, a.data), a.out)
+
+
+def _all_selections(spark: SparkSession, a) -> None:
+    """Headline figures of every selection, from the summary that ``refresh-summary`` keeps under ``--data``."""
+    summary = refresh.read_monthly_summary(spark, a.data)
+    overview_kpis_all_selections(summary, a.district, a.year, a.month).write.mode("overwrite").parquet(a.out)
+
+
 BATCH_JOBS = {
     "load-csv": _load_csv,
+    "csv-report": _csv_report,
+    "fill-evapotranspiration": _fill_evapotranspiration,
+    "refresh-summary": _refresh_summary,
+    "overview-selections": _all_selections,
     "et-scenarios": _et_scenarios,
     "current-observations": _current_observations,
     "dashboard-summary": _dashboard_summary,
@@ -169,6 +199,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="output location")
     parser.add_argument("--locations", help="folder of delivered location CSV files")
     parser.add_argument("--weather", help="folder of delivered weather CSV files")
+    parser.add_argument("--models", help="folder of saved models")
+    parser.add_argument("--measure", choices=sorted(MEASURES), default=climate.PRECIPITATION_HOURS, help="what station reports sum up")
+    parser.add_argument("--district", help="only this district")
+    parser.add_argument("--year", type=int, help="only this year")
+    parser.add_argument("--month", type=int, help="only this calendar month")
     parser.add_argument("--files-per-batch", type=int, help="streaming: at most so many files in a micro-batch (default: all)")
     parser.add_argument("--once", action="store_true", help="streaming: process what is there, then stop")
     parser.add_argument(

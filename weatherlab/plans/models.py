@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from weatherlab.models import elastic_net, training
 from weatherlab.models import features as feat
-from weatherlab.models.run import EtRun, export_reports, start_run
+from weatherlab.models.run import EtRun, export_reports, load_run, start_run
+from weatherlab.models.scenarios import fill_missing_evapotranspiration as fill
 from weatherlab.operators.districts import low_et_days_by_district as by_district
 from weatherlab.plans.base import current, stations
 from weatherlab.schema import ET_FEATURES, ET_LABEL
@@ -121,6 +122,12 @@ def et_scenario_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_reports(run, os.path.join(run.folder, "reports"))
 
 
+def fill_missing_evapotranspiration(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    """The May record completed by the best saved model of ``run_folder``, by default that of :func:`et_run`."""
+    saved = load_run(spark, run_folder or et_run(spark, data_dir).folder)
+    return fill(feat.rows_to_predict(current(spark, data_dir, feat.SOURCE_COLUMNS)), saved.best)
+
+
 def et_elastic_net_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact elastic-net fit on all standardized May rows (see ``models.elastic_net``)."""
     w, b = elastic_net.fit_standardized(feature_rows(spark, data_dir), ET_FEATURES, ET_LABEL)
