@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weatherlab.llm.common import stored
+
 #: Turns ASCII capitals into small letters, and all else but digits, letters and non-ASCII bytes into blanks.
 WORD_BYTES = bytes(
     b if chr(b).isdigit() or 97 <= b <= 122 or b >= 128 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)
 )
-#: So many characters of benchmark text go into one automaton; more text takes more automata, one after the other.
-AUTOMATON_CHARS = 50_000_000
+#: So many characters of benchmark text go into one automaton, which takes about 130 bytes of memory for each.
+#: More text takes more automata, each in a pass of its own over the documents.
+AUTOMATON_CHARS = 3_000_000
 
 FOUND = T.StructType(
     [
@@ -170,7 +173,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("string"), "text").distinct()
     context = docs.sparkSession.sparkContext
     out = docs.withColumn("found", F.lit(None).cast(FOUND))
-    for automaton in _automata(items, window):
+    for i, automaton in enumerate(_automata(items, window)):
+        if i:  # tasks never hold two automata at once
+            out = stored(out, "searched_documents")
         shared = context.broadcast(automaton)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
