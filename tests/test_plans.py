@@ -53,3 +53,8 @@ def test_latest_row_aggregates_before_the_shuffle(spark, sf0001):
 def test_small_registry_is_broadcast_by_size(spark, sf0001):
     plan = executed_plan(climate.top_temperate_cities(spark, sf0001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_revision_audit_shuffles_once(spark, sf0001):
+    plan = quality.observation_revision_audit(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
