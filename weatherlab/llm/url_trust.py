@@ -1,9 +1,9 @@
 """Allow or block web addresses by rules, and hosts without a rule by their links.
 
-Trust spreads from hosts with allowed pages along links, by personalised
-PageRank. Distrust spreads from hosts with blocked pages against the links: who
-links to a blocked host is suspect. A host whose distrust exceeds its trust by
-the threshold is blocked.
+Trust spreads from hosts with allowed pages along links, distrust from hosts
+with blocked pages against them: who links to a blocked host is suspect. A host
+takes the mean over its own links, so it doesn't matter how many others link to
+the same host. One whose distrust exceeds its trust by the threshold is blocked.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from weatherlab.llm.common import ASCII_UPPER, stored
 
-#: Part of a host's score that comes from its neighbours.
+#: What a host took from its neighbours counts by this factor for the next ones.
 DAMPING = 0.5
 #: The spread ends when no host's score changes by more.
 TOLERANCE = 1e-4
-#: Blocks a host if more than this share of its pages is blocked, allowed ones and neighbours taken into account.
+#: Blocks a host if more than this share of its pages is blocked, less the allowed ones; neighbours speak for pages without a rule.
 LIMIT = 0.5
 LINK = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
@@ -52,23 +52,23 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """``host`` and ``score``: each host's own ``seed`` and what ``links`` (``a`` to ``b``) bring it.
+    """``host`` and ``score``, from 0 to 1: each host's own ``seed``, and for its share ``open`` the mean of its neighbours.
 
-    A host hands on its score to the hosts it links to, in proportion to the number of links.
+    ``links`` hold ``n`` links of a host ``a`` to a neighbour ``b``.
     """
     totals = links.groupBy("a").agg(F.sum("n").alias("total"))
     shares = stored(links.join(totals, "a").select("a", "b", (F.col("n") / F.col("total")).alias("share")), "link_shares")
-    scores = stored(seeds.select("host", ((1 - DAMPING) * F.col("seed")).alias("score"), F.lit(0.0).alias("change")), "host_scores")
+    scores = stored(seeds.select("host", "seed", F.lit(0.0).alias("taken"), F.lit(0.0).alias("change")), "host_scores")
     change = 1.0
     while change > TOLERANCE:
-        gained = shares.join(scores, F.col("a") == F.col("host")).groupBy(F.col("b").alias("host")).agg(F.sum(F.col("share") * F.col("score")).alias("gain"))
-        new = F.coalesce((1 - DAMPING) * F.col("seed"), F.lit(0.0)) + DAMPING * F.coalesce("gain", F.lit(0.0))
-        step = seeds.join(gained, "host", "full").select("host", new.alias("score"))
-        before = scores.select("host", F.col("score").alias("before"))
-        moved = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))
-        scores = stored(step.join(before, "host", "left").select("host", "score", moved.alias("change")), "host_scores")
+        given = scores.select(F.col("host").alias("b"), (F.col("seed") + DAMPING * F.col("taken")).alias("given")).where("given > 0")
+        means = shares.join(given, "b").groupBy(F.col("a").alias("host")).agg(F.sum(F.col("share") * F.col("given")).alias("mean"))
+        taken = F.col("open") * F.coalesce("mean", F.lit(0.0))
+        before = scores.select("host", F.col("taken").alias("before"))
+        step = seeds.join(means, "host", "left").join(before, "host").select("host", "seed", taken.alias("taken"), F.abs(taken - F.col("before")).alias("change"))
+        scores = stored(step, "host_scores")
         change = scores.agg(F.max("change")).first()[0] or 0.0
-    return scores.select("host", "score")
+    return scores.select("host", (F.col("seed") + F.col("taken")).alias("score"))
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -97,13 +97,15 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     links = stored(links, "host_links")
     by_host = judged.where("host <> ''").groupBy("host")
     shares = {v: F.avg(F.coalesce((F.col("own") == v).cast("int"), F.lit(0))) for v in ("allow", "block")}
-    seeds = stored(by_host.agg(*[share.alias(v) for v, share in shares.items()]), "host_seeds")
-    trust = spread(seeds.select("host", F.col("allow").alias("seed")), links)
+    seeds = by_host.agg(*[share.alias(v) for v, share in shares.items()])
+    linked = links.select(F.col("b").alias("host")).distinct().join(seeds, "host", "anti").select("host", F.lit(0.0), F.lit(0.0))
+    seeds = stored(seeds.union(linked).withColumn("open", 1 - F.col("allow") - F.col("block")), "host_seeds")
     back = links.select(F.col("b").alias("a"), F.col("a").alias("b"), "n")
-    distrust = spread(seeds.select("host", F.col("block").alias("seed")), back)
+    trust = spread(seeds.select("host", "open", F.col("allow").alias("seed")), back)
+    distrust = spread(seeds.select("host", "open", F.col("block").alias("seed")), links)
     blocked = (
-        distrust.join(trust.withColumnRenamed("score", "trust"), "host", "left")
-        .where(F.col("score") - F.coalesce("trust", F.lit(0.0)) > LIMIT * (1 - DAMPING))
+        distrust.join(trust.withColumnRenamed("score", "trust"), "host")
+        .where(F.col("score") - F.col("trust") > LIMIT)
         .select("host", F.lit("block").alias("by_links"))
     )
     blocked = stored(blocked, "blocked_hosts")
