@@ -21,7 +21,8 @@ DAMPING = 0.5
 TOLERANCE = 1e-4
 #: Blocks a host if more than this share of its pages is blocked, less the allowed ones; neighbours speak for pages without a rule.
 LIMIT = 0.5
-LINK = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
+#: Finds a link's host and path.
+LINK = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>][^?#"'\s>]*)"""
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return _lower(F.regexp_extract(rest, "^([^/?#]*)", 1)), F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
 
+def rule_and_verdict(host: Column, path: Column, rules: list[Rule]) -> tuple[Column, Column]:
+    """Name and verdict of the longest rule that fits; NULL without one."""
+    ranked = sorted(rules, key=lambda r: (-len(r.name), r.name))
+    none = F.lit(None).cast("string")
+    return tuple(F.coalesce(*[F.when(r.fits(host, path), F.lit(getattr(r, part))) for r in ranked], none) for part in ("name", "verdict"))
+
+
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``host`` and ``score``, from 0 to 1: each host's own ``seed``, and for its share ``open`` the mean of its neighbours.
 
@@ -76,30 +84,26 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     The longest rule that fits decides. Without one, the host's links do;
     a host that nothing speaks against is allowed, and so is a page without
-    a host. Links are those in ``html`` that name another host.
+    a host. Links are those in ``html`` that name another host. A host without
+    pages is known by the addresses that links name.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
-    ranked = sorted(rules, key=lambda r: (-len(r.name), r.name))
-    rule = F.coalesce(*[F.when(r.fits(F.col("host"), F.col("path")), F.lit(r.name)) for r in ranked], F.lit(None).cast("string"))
-    verdicts = F.coalesce(*[F.when(F.col("rule") == r.name, F.lit(r.verdict)) for r in ranked], F.lit(None).cast("string"))
+    rule, own = rule_and_verdict(F.col("host"), F.col("path"), rules)
     targets = F.when(F.contains("html", F.lit("//")), F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))
-    judged = stored(judged.select("page_id", "host", "path", rule.alias("rule"), targets.alias("targets")).withColumn("own", verdicts), "judged_pages")
-
-    links = (
-        judged.where("host <> ''")
-        .select(F.col("host").alias("a"), F.explode("targets").alias("b"))
-        .withColumn("b", _lower(F.col("b")))
-        .where("a <> b")
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    links = stored(links, "host_links")
+    judged = stored(judged.select("page_id", "host", "path", rule.alias("rule"), own.alias("own"), targets.alias("targets")), "judged_pages")
+
+    target, at = host_and_path(F.concat(F.lit("://"), F.col("target")))
+    linked = judged.where("host <> ''").select(F.col("host").alias("a"), F.explode("targets").alias("target")).select("a", target.alias("b"), at.alias("at"))
+    # A link to a host alone leads to its front page.
+    _, said = rule_and_verdict(F.col("b"), F.when(F.col("at") == "", "/").otherwise(F.col("at")), rules)
+    n_said = [F.count(F.when(said == v, 1)).alias(v) for v in ("allow", "block")]
+    links = stored(linked.where("a <> b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), *n_said), "host_links")
     by_host = judged.where("host <> ''").groupBy("host")
     shares = {v: F.avg(F.coalesce((F.col("own") == v).cast("int"), F.lit(0))) for v in ("allow", "block")}
     seeds = by_host.agg(*[share.alias(v) for v, share in shares.items()])
-    linked = links.select(F.col("b").alias("host")).distinct().join(seeds, "host", "anti").select("host", F.lit(0.0), F.lit(0.0))
-    seeds = stored(seeds.union(linked).withColumn("open", 1 - F.col("allow") - F.col("block")), "host_seeds")
+    named = links.groupBy(F.col("b").alias("host")).agg(*[(F.sum(v) / F.sum("n")).alias(v) for v in ("allow", "block")])
+    seeds = stored(seeds.union(named.join(seeds, "host", "anti")).withColumn("open", 1 - F.col("allow") - F.col("block")), "host_seeds")
     back = links.select(F.col("b").alias("a"), F.col("a").alias("b"), "n")
     trust = spread(seeds.select("host", "open", F.col("allow").alias("seed")), back)
     distrust = spread(seeds.select("host", "open", F.col("block").alias("seed")), links)
