@@ -1,15 +1,16 @@
-"""Log-probabilities of texts under a backoff n-gram model, as an automaton.
-
-The model's n-grams are states. Reading a word follows the state's arc for it;
-where there is none, a failure arc leads to the state for one word less of
-history, at the price of its backoff weight. One pass over a text adds up the
-weights on its way.
-
-Words that are rare in the training texts have no arcs and are read as exits
-from the start state. They are too many to hold in memory, so their
-counts are joined to the texts that use them. What is held in memory is
-bounded at any corpus size: n-grams, and words, that make up at least a fixed
-share of the corpus.
+"""Log-probabilities of texts under a backoff n-gram model.
+
+The model has every word of the training texts and every longer n-gram that
+occurs in them at least twice. A word's probability is that of the longest
+n-gram in the model that it ends; each word of history that has to be dropped
+for that costs the history's backoff weight. Written as a sum, each n-gram adds
+one fixed value wherever it occurs: what it changes against the n-gram one word
+shorter. So a text's score is the sum of the values of its n-grams.
+
+The values are too many to hold in memory, so they are joined to the texts that
+use them. In memory are only those of n-grams that make up at least a fixed
+share of the corpus, and one bit table of fixed size that tells most n-grams
+outside the model from those in it, to spare their join.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import hashlib
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +27,19 @@ from pyspark.sql import functions as F
 
 from weatherlab.llm.common import stored
 
-#: Words with at least this share of all tokens are held in memory: a million at most.
+#: Values of words with at least this share of all tokens are held in memory: a million at most.
 WORD_SHARE = 1e-6
-#: Longer n-grams with at least this share are in the model: a hundred thousand of each length at most.
+#: The same for longer n-grams: a hundred thousand of each length at most.
 NGRAM_SHARE = 1e-5
-ORDER = 3
+#: Longer n-grams are in the model from this count on, at any corpus size.
+LEAST = 2
 DISCOUNT = 0.5
-#: The token after a text's last word, which no word equals. Texts start in the state after it.
+#: The token after a text's last word, which no word equals. It also stands before the first one.
 END = b""
-#: Longer words are counted by a digest of more bytes than this.
-WORD_BYTES = 32
 FLUSH_WORDS = 500_000
+#: The bit table has 2 to the power of this many bits.
+MARK_BITS = 28
+TURN = 23
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -45,18 +47,56 @@ def tokens_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def word_key(word: bytes) -> bytes:
-    return word if len(word) <= WORD_BYTES else hashlib.blake2b(word, digest_size=WORD_BYTES + 8).digest()
+class Keys(dict):
+    """64-bit keys of words, kept for the words met last."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > FLUSH_WORDS:
+            self.clear()
+        key = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
+        if len(word) < 100:
+            self[word] = key
+        return key
+
+    def of(self, tokens: list[bytes]) -> np.ndarray:
+        """Keys of a text's tokens after an end."""
+        return np.fromiter(map(self.__getitem__, [END, *tokens]), np.int64, len(tokens) + 1)
+
+
+def longer(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of the n-grams made of a history and one more word."""
+    bits = history.view(np.uint64)
+    return (bits << np.uint64(TURN) | bits >> np.uint64(64 - TURN)).view(np.int64) ^ word
+
+
+def longer_key(history: Column, word: Column) -> Column:
+    """The same as :func:`longer`."""
+    return F.shiftleft(history, TURN).bitwiseOR(F.shiftrightunsigned(history, 64 - TURN)).bitwiseXOR(word)
+
+
+def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    cells = keys.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+    return (marks[cells >> np.uint64(6)] >> (cells & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def marks_of(keys: DataFrame) -> np.ndarray:
+    """A bit table in which all of ``key`` are marked, and few others as long as it isn't full."""
+    cells = keys.select(F.shiftrightunsigned("key", 64 - MARK_BITS).alias("cell"))
+    bits = cells.groupBy(F.shiftright("cell", 6).alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(cell & 63 AS int)))").alias("bits"))
+    found = bits.toArrow()
+    marks = np.zeros(1 << MARK_BITS - 6, np.int64)
+    marks[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return marks.view(np.uint64)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and its number ``n`` in all texts, ends included."""
+    """``key`` of each word and its number ``n`` in all texts, ends included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
-            words, sizes = list(map(word_key, seen)), list(seen.values())
+            keys, sizes = Keys().of(list(seen))[1:], list(seen.values())
             seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(sizes, pa.int64())], ["word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes, pa.int64())], ["key", "n"])
 
         seen: Counter[bytes] = Counter()
         for batch in batches:
@@ -66,126 +106,72 @@ def count_words(docs: DataFrame) -> DataFrame:
                     yield flush()
         yield flush()
 
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-class Grams:
-    """Frequent words, and frequent n-grams as pairs of (n-1)-grams that overlap in all but one word."""
+def count_longer(docs: DataFrame, marks: np.ndarray | None = None) -> DataFrame:
+    """Pairs of words that occur often enough, or with the ``marks`` of those pairs, triples.
 
-    def __init__(self, words: dict[bytes, int]):
-        self.numbers = {w: i for i, w in enumerate(words)}
-        self.longer: list[np.ndarray] = []
+    Per row: ``key``, ``history`` (key of all words but the last), ``word`` (key of the last) and ``n``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
 
-    def words(self, tokens: list[bytes]) -> np.ndarray:
-        """Numbers of a text's tokens after an end; -1 for rare ones."""
-        numbers = self.numbers.get
-        codes = np.fromiter(map(numbers, tokens, repeat(-1)), np.int64, len(tokens))
-        for i in np.flatnonzero(codes < 0):
-            if len(tokens[i]) > WORD_BYTES:
-                codes[i] = numbers(word_key(tokens[i]), -1)
-        return np.append(numbers(END, -1), codes)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = Keys()
+        for batch in batches:
+            histories, words = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for text in batch.column("text").cast(pa.binary()):
+                word = keys.of(tokens_of(text.as_py()))
+                history, word = word[:-1], word[1:]
+                if shared.value is not None:
+                    pairs = longer(history, word)
+                    known = marked(shared.value, pairs)
+                    both = known[:-1] & known[1:]
+                    history, word = pairs[:-1][both], word[1:][both]
+                histories.append(history)
+                words.append(word)
+            history, word = np.concatenate(histories), np.concatenate(words)
+            _, at, sizes = np.unique(longer(history, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(history[at]), pa.array(word[at]), pa.array(sizes.astype(np.int64))], ["history", "word", "n"])
 
-    def pairs(self, codes: np.ndarray) -> np.ndarray:
-        """Codes of the next longer n-grams at each place where both parts are frequent, else -1."""
-        return np.where((codes[:-1] >= 0) & (codes[1:] >= 0), codes[:-1] << 32 | codes[1:], -1)
+    counts = docs.select("text").mapInArrow(count, "history long, word long, n long").groupBy("history", "word").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= LEAST).select(longer_key(F.col("history"), F.col("word")).alias("key"), "history", "word", "n")
 
-    def longest(self, tokens: list[bytes]) -> np.ndarray:
-        codes = self.words(tokens)
-        for known in self.longer:
-            pairs = self.pairs(codes)
-            at = np.minimum(np.searchsorted(known, pairs), max(0, len(known) - 1))
-            codes = np.where(known[at] == pairs, at, -1) if len(known) else np.full(len(pairs), -1)
-        return self.pairs(codes)
 
+def backoff_weights(grams: DataFrame) -> DataFrame:
+    """``key`` of each history and its ``backoff`` in log10, from the probabilities ``p`` of what follows and those ``below``, by one word less."""
+    rest = [F.greatest(1 - F.sum(p), F.lit(1e-9)) for p in ("p", "below")]
+    return grams.groupBy(F.col("history").alias("key")).agg(F.log10(rest[0] / rest[1]).alias("backoff"))
 
-def count_longer(docs: DataFrame, grams: Grams, least: float) -> dict[int, int]:
-    """Codes and numbers of the n-grams one word longer than those in ``grams`` that occur ``least`` times."""
-    shared = docs.sparkSession.sparkContext.broadcast(grams)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary())
-            codes = np.concatenate([shared.value.longest(tokens_of(t.as_py())) for t in texts] or [np.empty(0, np.int64)])
-            pairs, sizes = np.unique(codes[codes >= 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(sizes.astype(np.int64))], ["pair", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return {r.pair: r.n for r in counts.where(F.col("n") >= least).collect()}
-
-
-class Automaton:
-    """States for histories of up to ``ORDER - 1`` words, with arcs, failure arcs and weights in log10."""
-
-    def __init__(self, words: dict[bytes, int], longer: list[dict[int, int]], total: int, distinct: int):
-        self.numbers = {w: i for i, w in enumerate(words)}
-        self.scale = math.log10(total + distinct + 1)
-        self.plain = [math.log10(n + 1) - self.scale for n in words.values()]
-        grams: dict[tuple[int, ...], int] = {(i,): n for i, n in enumerate(words.values())}
-        named = list(grams)
-        for counts in longer:
-            level = {named[code >> 32] + named[code & 0xFFFFFFFF][-1:]: counts[code] for code in sorted(counts)}
-            grams |= level
-            named = list(level)
-        children: dict[tuple[int, ...], list[int]] = {}
-        for gram in grams:
-            if len(gram) > 1:
-                children.setdefault(gram[:-1], []).append(gram[-1])
-        states = {(): 0} | {history: i for i, history in enumerate(sorted(children, key=lambda h: (len(h), h)), 1)}
-
-        def state_of(gram: tuple[int, ...]) -> int:
-            while gram not in states:
-                gram = gram[1:]
-            return states[gram]
-
-        #: Arcs by state and word: the next state and the word's log-probability.
-        self.arcs = {0 << 32 | w: (state_of((w,)), p) for w, p in enumerate(self.plain)}
-        self.fail, self.backoff = [0] * len(states), [0.0] * len(states)
-        for history, state in list(states.items())[1:]:
-            self.fail[state] = state_of(history[1:])
-            used, below = 0.0, 0.0
-            found = {}
-            for w in children[history]:
-                p = max(grams[history + (w,)] - DISCOUNT, DISCOUNT) / grams[history]
-                found[w] = p
-                used += p
-                below += 10 ** self.follow(self.fail[state], w)[1]
-            self.backoff[state] = math.log10(max(1 - used, 1e-9) / max(1 - below, 1e-9))
-            for w, p in found.items():
-                self.arcs[state << 32 | w] = (state_of((history + (w,))[-ORDER + 1 :]), math.log10(p))
-        #: The price of all failure arcs from a state to the start state.
-        self.to_start = [0.0] * len(states)
-        for state in range(1, len(states)):
-            self.to_start[state] = self.backoff[state] + self.to_start[self.fail[state]]
-        self.first = state_of((self.numbers[END],)) if END in self.numbers else 0
-
-    def follow(self, state: int, word: int) -> tuple[int, float]:
-        """The state after a frequent word, and the weights on the way."""
-        price = 0.0
-        while (arc := self.arcs.get(state << 32 | word)) is None:
-            price += self.backoff[state]
-            state = self.fail[state]
-        return arc[0], price + arc[1]
-
-    def read(self, tokens: list[bytes]) -> tuple[float, float, int, Counter[bytes]]:
-        """Log-probability by the model and by words alone, and the number of frequent words, without the
-        rare words' own log-probabilities; and the rare words with their numbers."""
-        arcs, backoff, fail, number, plain = self.arcs, self.backoff, self.fail, self.numbers.get, self.plain
-        state, score, alone, known, rare = self.first, 0.0, 0.0, 0, []
-        for token in tokens:
-            word = number(token, -1)
-            if word < 0 and (len(token) <= WORD_BYTES or (word := number(word_key(token), -1)) < 0):
-                rare.append(token)
-                score += self.to_start[state]
-                state = 0
-                continue
-            while (arc := arcs.get(state << 32 | word)) is None:
-                score += backoff[state]
-                state = fail[state]
-            state = arc[0]
-            score += arc[1]
-            alone += plain[word]
-            known += 1
-        return score, alone, known, Counter(map(word_key, rare))
+def model_values(training: DataFrame, words: DataFrame, scale: float) -> DataFrame:
+    """Per n-gram of the model: ``key``, its number ``n``, ``is_word``, and the ``value`` that it adds to a score.
+
+    Words have theirs without ``scale``, the logarithm by which word counts are divided.
+    """
+    p = (F.col("n") - DISCOUNT) / F.col("total")
+    totals = words.select(F.col("key").alias("history"), F.col("n").alias("total"))
+    alone = words.select(F.col("key").alias("word"), ((F.col("n") + 1) / 10**scale).alias("below"))
+    pairs = stored(count_longer(training), "word_pairs")
+    pairs = stored(pairs.join(totals, "history").join(alone, "word").withColumn("p", p).drop("total"), "pair_odds")
+
+    triples = stored(count_longer(training, marks_of(pairs)), "word_triples")
+    totals = pairs.select(F.col("key").alias("history"), F.col("n").alias("total"), F.col("word").alias("middle"))
+    ends = pairs.select(F.col("key").alias("end"), F.col("p").alias("below"))
+    triples = triples.join(totals, "history").withColumn("end", longer_key(F.col("middle"), F.col("word"))).join(ends, "end")
+    triples = stored(triples.select("key", "history", "n", "below", p.alias("p")), "triple_odds")
+
+    after_one, after_two = stored(backoff_weights(pairs), "word_backoff"), stored(backoff_weights(triples), "pair_backoff")
+    own = F.coalesce("backoff", F.lit(0.0))
+    gain = F.log10(F.col("p") / F.col("below")) - F.col("dropped")
+
+    def gains(grams: DataFrame, weights: DataFrame) -> DataFrame:
+        return grams.join(weights.select(F.col("key").alias("history"), F.col("backoff").alias("dropped")), "history").select("key", "n", gain.alias("gain"))
+
+    no, yes = F.lit(False).alias("is_word"), F.lit(True).alias("is_word")
+    values = words.join(after_one, "key", "left").select("key", "n", yes, (F.log10(F.col("n") + 1) + own).alias("value"))
+    values = values.union(gains(pairs, after_one).join(after_two, "key", "left").select("key", "n", no, (F.col("gain") + own).alias("value")))
+    return stored(values.union(gains(triples, after_two).select("key", "n", no, "gain")), "ngram_values")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -199,51 +185,56 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", held_out.alias("held_out"), "text")
     training = docs.where("NOT held_out")
-    counts = stored(count_words(training), "word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = F.col("n") >= total * WORD_SHARE
-    words = {bytes(r.word): r.n for r in sorted(counts.where(frequent).collect(), key=lambda r: (-r.n, r.word))}
-    grams, longer = Grams(words), []
-    for _ in range(ORDER - 1):
-        longer.append(count_longer(training, grams, max(2.0, total * NGRAM_SHARE)))
-        grams.longer.append(np.array(sorted(longer[-1]), np.int64))
-    shared = docs.sparkSession.sparkContext.broadcast(Automaton(words, longer, total, distinct))
+    words = stored(count_words(training), "word_counts")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    scale = math.log10(total + distinct + 1)
+    values = model_values(training, words, scale)
+    values = values.select("key", "value", F.when(F.col("is_word"), F.log10(F.col("n") + 1)).otherwise(0.0).alias("base"), F.col("is_word").cast("long").alias("known"), "n")
+    frequent = F.col("n") >= total * F.when(F.col("known") == 1, WORD_SHARE).otherwise(NGRAM_SHARE)
+    held = values.where(frequent).drop("n").toArrow().sort_by("key")
+    held = [held[name].to_numpy() for name in ("key", "value", "base", "known")]
+    shared = docs.sparkSession.sparkContext.broadcast((marks_of(values), held))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, (marks, (known_keys, *sums)) = Keys(), shared.value
         for batch in batches:
-            rows = []
+            rows, rare = [], []
             for text in batch.column("text").cast(pa.binary()):
-                tokens = tokens_of(text.as_py())
-                rows.append((len(tokens), *shared.value.read(tokens)))
-            sizes, scores, alone, known, rare = zip(*rows) if rows else [()] * 5
+                word = keys.of(tokens_of(text.as_py()))
+                pairs = longer(word[:-1], word[1:])
+                used = np.concatenate([word[1:], pairs, longer(pairs[:-1], word[2:])])
+                used = used[marked(marks, used)]
+                at = np.searchsorted(known_keys, used)
+                found = known_keys[np.minimum(at, len(known_keys) - 1)] == used if len(known_keys) else np.zeros(len(used), bool)
+                rows.append((len(word) - 1, *(column[at[found]].sum() for column in sums)))
+                rare.append(np.unique(used[~found], return_counts=True))
+            sizes, scores, alone, known = zip(*rows) if rows else [()] * 4
+            ends = np.cumsum([0, *(len(k) for k, _ in rare)]).astype(np.int32)
+            lists = [np.concatenate([np.empty(0, np.int64), *(r[i] for r in rare)]) for i in (0, 1)]
             columns = [pa.array(sizes, pa.int64()), pa.array(scores, pa.float64()), pa.array(alone, pa.float64()), pa.array(known, pa.int64())]
-            columns += [pa.array(map(list, rare), pa.list_(pa.binary())), pa.array([list(r.values()) for r in rare], pa.list_(pa.int64()))]
+            columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(lists[0])), pa.ListArray.from_arrays(pa.array(ends), pa.array(lists[1].astype(np.int32)))]
             names = ["n_tokens", "score", "base_score", "n_known", "rare", "times"]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *columns], ["doc_id", "held_out", *names])
 
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, score double, "
-        "base_score double, n_known long, rare array<binary>, times array<long>"
+        "base_score double, n_known long, rare array<long>, times array<int>"
     )
     read_texts = stored(docs.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "read_texts")
 
-    uses = read_texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("use")).select("row", F.col("use.rare").alias("word"), "use.times")
-    n = F.coalesce("n", F.lit(0))
-    by_row = (
-        uses.join(counts.where(~frequent), "word", "left")
-        .groupBy("row")
-        .agg(
-            F.sum(F.col("times") * (F.log10(n + 1) - math.log10(total + distinct + 1))).alias("rare_score"),
-            F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        )
-    )
-    rare_score = F.coalesce("rare_score", F.lit(0.0))
+    uses = read_texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("use")).select("row", F.col("use.rare").alias("key"), "use.times")
+    sums = [F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in ("value", "base", "known")]
+    by_row = uses.join(values.where(~frequent), "key").groupBy("row").agg(*sums)
+
+    def with_rare(column: str, name: str) -> Column:
+        return F.col(column) + F.coalesce(f"rare_{name}", F.lit(0))
+
     return read_texts.drop("rare", "times").join(by_row, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        with_rare("n_known", "known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + rare_score).alias("base_score"),
-        (F.col("score") + rare_score).alias("score"),
+        (with_rare("base_score", "base") - F.col("n_tokens") * scale).alias("base_score"),
+        (with_rare("score", "value") - F.col("n_tokens") * scale).alias("score"),
     )
