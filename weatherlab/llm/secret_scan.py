@@ -4,7 +4,7 @@ Patterns find assigned passwords, access keys and long hex numbers. Other long
 strings are read in the encoding that their characters suggest and put to
 three tests of randomness: whether all its characters are equally frequent,
 whether high and low ones alternate as often as by chance, and whether
-neighbours are uncorrelated. Names made of each text's own words, such as
+neighbours are uncorrelated. Names made of all the texts' own words, such as
 programmers write them, take the same tests; the share of those of about the
 same length that look at least as random is a string's p-value.
 The Benjamini-Hochberg rule over all strings of the corpus then decides.
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +45,8 @@ BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 LENGTHS = (20, 24, 32, 48, 64)
 #: The tests' result is kept as a step on a scale of so many, from random (0) to not at all.
 STEPS = 400
+#: Names are made of so many characters of a text at a time.
+STRETCH = 1 << 16
 FALSE_DISCOVERIES = 0.05
 
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -83,34 +84,48 @@ def encoding(text: str) -> str | None:
     return BASE64
 
 
-def randomness_step(text: str, alphabet: str) -> int:
-    """How far the three tests' joint result is from that of random text, as a step of the scale."""
-    places = np.array([alphabet.find(c) for c in text.replace("-", "+").replace("_", "/") if c in alphabet])
-    n, k = len(places), len(alphabet)
-    if n < 3:
-        return STEPS - 1
-    uniform = ((np.bincount(places, minlength=k) ** 2).sum() * k / n - n - (k - 1)) / math.sqrt(2 * (k - 1) * (n - 1) / n)
+def randomness_steps(places: np.ndarray, k: int) -> np.ndarray:
+    """How far the three tests' joint result is from that of random text, as steps of the scale.
+
+    Each row of ``places`` is a string, as places in an alphabet of ``k`` characters.
+    """
+    rows, n = places.shape
+    counts = np.bincount((places + k * np.arange(rows)[:, None]).ravel(), minlength=rows * k).reshape(rows, k)
+    uniform = (np.einsum("ij,ij->i", counts, counts) * k / n - n - (k - 1)) / math.sqrt(2 * (k - 1) * (n - 1) / n)
     high = places >= k / 2
-    runs = (2 * np.count_nonzero(high[1:] != high[:-1]) - (n - 1)) / math.sqrt(n - 1)
+    runs = (2 * np.count_nonzero(high[:, 1:] != high[:, :-1], axis=1) - (n - 1)) / math.sqrt(n - 1)
     centred = places - (k - 1) / 2
-    serial = (centred[1:] * centred[:-1]).sum() / ((k * k - 1) / 12 * math.sqrt(n - 1))
-    departure = max(0.0, uniform) ** 2 + runs**2 + serial**2
-    return min(STEPS - 1, int(10 * math.sqrt(departure)))
+    serial = np.einsum("ij,ij->i", centred[:, 1:], centred[:, :-1]) / ((k * k - 1) / 12 * math.sqrt(n - 1))
+    departure = np.maximum(0.0, uniform) ** 2 + runs**2 + serial**2
+    return np.minimum(STEPS - 1, (10 * np.sqrt(departure)).astype(np.int64))
+
+
+def randomness_step(text: str, alphabet: str) -> int:
+    places = np.array([alphabet.find(c) for c in text.replace("-", "+").replace("_", "/") if c in alphabet])
+    return int(randomness_steps(places[None], len(alphabet))[0]) if len(places) >= 3 else STEPS - 1
 
 
 def length_class(n: int) -> int:
     return max(i for i, least in enumerate(LENGTHS) if n >= least)
 
 
-def ordinary_names(text: str) -> list[tuple[int, int]]:
-    """Length class and result of a name of each length, made of words at a place that depends on the text.
+def count_names(text: str, counts: np.ndarray) -> None:
+    """Adds the results of names made of all words of the text to ``counts``, by length class and step.
 
-    Long strings there are left out, since they may be secrets.
+    Long strings are left out, since they may be secrets.
     """
-    start = zlib.crc32(text.encode()) % max(1, len(text) - 4 * LENGTHS[-1])
-    words = re.findall("[A-Za-z]+", LONG.sub(" ", text[start : start + 4 * LENGTHS[-1]]))
-    name = "".join(map(str.capitalize, words))
-    return [(i, randomness_step(name[:n], BASE64)) for i, n in enumerate(LENGTHS) if len(name) >= n]
+    text = LONG.sub(" ", text)
+    for start in range(0, len(text), STRETCH):
+        letters = "".join(map(str.capitalize, re.findall("[A-Za-z]+", text[start : start + STRETCH])))
+        places = np.frombuffer(letters.encode(), np.uint8).astype(np.int64)
+        places -= np.where(places < ord("a"), ord("A"), ord("a") - 26)
+        words = np.flatnonzero(places < 26)
+        for i, n in enumerate(LENGTHS):
+            # One name from the first word that starts in each piece of its length.
+            first = words[np.unique(words // n, return_index=True)[1]]
+            first = first[first + n <= len(places)]
+            if len(first):
+                counts[i] += np.bincount(randomness_steps(places[first[:, None] + np.arange(n)], len(BASE64)), minlength=STEPS)
 
 
 def scan(text: str) -> dict:
@@ -124,7 +139,6 @@ def scan(text: str) -> dict:
     return {
         "known": [{"start": s, "kind": k, "end": e} for s, k, e in known],
         "tried": tried,
-        "names": [{"length": k, "step": step} for k, step in ordinary_names(text)],
     }
 
 
@@ -143,8 +157,8 @@ def accepted_steps(names: np.ndarray, tried: np.ndarray) -> list[int]:
 
 def _counts(results: DataFrame) -> np.ndarray:
     table = np.zeros((len(LENGTHS), STEPS))
-    for row in results.groupBy("length", "step").count().collect():
-        table[row.length, row.step] = row["count"]
+    for row in results.groupBy("length", "step").agg(F.sum("n").alias("n")).collect():
+        table[row.length, row.step] = row.n
     return table
 
 
@@ -159,20 +173,26 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         kinds = pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32()})
         tries = pa.struct({"start": pa.int32(), "end": pa.int32(), "length": pa.int32(), "step": pa.int32()})
         for batch in batches:
-            found = [scan(text or "") for text in batch.column("text").to_pylist()]
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            found = [scan(text) for text in texts]
+            counts = np.zeros((len(LENGTHS), STEPS), np.int64)
+            for text in texts:
+                count_names(text, counts)
+            # The batch's counts go with its first row.
+            names = [[{"length": i, "step": step, "n": counts[i, step]} for i, step in np.argwhere(counts)], *[[]] * len(texts)][: len(texts)]
             columns = [
                 pa.array([f["known"] for f in found], pa.list_(kinds)),
                 pa.array([f["tried"] for f in found], pa.list_(tries)),
-                pa.array([f["names"] for f in found], pa.list_(pa.struct({"length": pa.int32(), "step": pa.int32()}))),
+                pa.array(names, pa.list_(pa.struct({"length": pa.int32(), "step": pa.int32(), "n": pa.int64()}))),
             ]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "known", "tried", "names"])
 
     narrow = docs.select("doc_id", "text")
     kind = narrow.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, known array<{SPAN}>, tried array<{TRIED}>, names array<struct<length:int,step:int>>"
+    schema = f"doc_id {kind}, known array<{SPAN}>, tried array<{TRIED}>, names array<struct<length:int,step:int,n:bigint>>"
     found = stored(narrow.mapInArrow(read, schema), "scanned_texts")
     names = _counts(found.select(F.inline("names")))
-    tried = _counts(found.select(F.explode("tried").alias("t")).select("t.length", "t.step"))
+    tried = _counts(found.select(F.explode("tried").alias("t")).select("t.length", "t.step", F.lit(1).alias("n")))
     steps = F.array(*map(F.lit, accepted_steps(names, tried)))
     random = F.filter("tried", lambda t: t["step"] <= F.get(steps, t["length"]))
     spans = F.transform(random, lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), t["end"].alias("end")))
