@@ -13,6 +13,7 @@ from weatherlab.llm import (
     language_model,
     line_dedup,
     secret_scan,
+    set_join,
     simhash,
     toxicity,
     url_trust,
@@ -65,6 +66,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_report(documents(spark, data_dir))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return set_join.similar_documents(documents(spark, data_dir))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded."""
     return bpe.tokens_with_digests(documents(spark, data_dir), bpe.read_ranks(), keep_ids=False)
