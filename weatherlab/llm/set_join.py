@@ -185,18 +185,19 @@ def _may_link(percent: int) -> Column:
 def linked_sets(sets: DataFrame, elements, percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets with a link.
 
-    ``sets`` has ``id``, size ``n``, ``first`` and ``bits``; ``elements`` gives
-    the full ``found`` sets of a table of ids.
+    ``sets`` has ``id``, size ``n``, ``first``, ``bits`` and the ``text_hash`` of
+    a text; ``elements`` gives ``id`` and the full set ``found`` for rows with
+    ``id`` and ``text_hash``.
     """
     entries = listed(sets, percent)
-    ids = stored(entries.select("id").distinct().join(sets.select("id", "n", "bits", "digest", "text_hash"), "id"), "listed_sets")
-    full = stored(elements(ids), "full_sets")
-    known = ids.select("id", "n", "bits")
+    known = sets.select("id", "n", "bits")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
         rough = pairs.join(known.alias("a"), F.col("x") == F.col("a.id")).join(known.alias("b"), F.col("y") == F.col("b.id"))
         rough = stored(rough.where(_may_link(percent)).select("x", "y"), "rough_pairs")
+        ids = rough.select(F.explode(F.array("x", "y")).alias("id")).distinct()
+        full = stored(elements(ids.join(sets.select("id", "text_hash"), "id")), "full_sets")
         left, right = (full.select(F.col("id").alias(k), F.col("found").alias(f"of_{k}")) for k in "xy")
         shared = F.size(F.array_intersect("of_x", "of_y")).cast("long")
         union = F.size("of_x") + F.size("of_y") - shared
