@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weatherlab.llm import (
     bpe,
     code_search,
+    collocations,
     decontamination,
     language_id,
     language_model,
@@ -71,6 +72,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_join.similar_documents(documents(spark, data_dir))
 
 
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most cohesive phrases of each language."""
+    return collocations.collocations(documents(spark, data_dir))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded."""
     return bpe.tokens_with_digests(documents(spark, data_dir), bpe.read_ranks(), keep_ids=False)
