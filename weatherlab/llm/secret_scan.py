@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -131,9 +133,11 @@ def count_names(text: str, counts: np.ndarray) -> None:
 def scan(text: str) -> dict:
     runs = long_runs(text)
     known = known_secrets(text, runs)
+    starts, reached = [s for s, _, _ in known], [0, *accumulate((e for _, _, e in known), max)]
     tried = []
     for start, end in runs:
-        if end - start >= LEAST["random"] and not any(s < end and start < e for s, _, e in known):
+        # None of the known spans that start before the run's end goes beyond its start.
+        if end - start >= LEAST["random"] and reached[bisect_left(starts, end)] <= start:
             if alphabet := encoding(text[start:end]):
                 tried.append({"start": start, "end": end, "length": length_class(end - start), "step": randomness_step(text[start:end], alphabet)})
     return {

@@ -1,9 +1,10 @@
 """Allow or block web addresses by rules, and hosts without a rule by their links.
 
 Trust spreads from hosts with allowed pages along links, distrust from hosts
-with blocked pages against them: who links to a blocked host is suspect. A host
-takes the mean over its own links, so it doesn't matter how many others link to
-the same host. One whose distrust exceeds its trust by the threshold is blocked.
+with blocked pages against them: who links to a blocked host is suspect. Both
+are personalised PageRanks, each taken as a share of the PageRank that all hosts
+together would give. So it doesn't matter how many others link to the same
+host. One whose distrust exceeds its trust by the threshold is blocked.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from weatherlab.llm.common import ASCII_UPPER, stored
 
-#: What a host took from its neighbours counts by this factor for the next ones.
+#: A host passes on this part of its score.
 DAMPING = 0.5
-#: The spread ends when no host's score changes by more.
+#: The ranks are final when none grows by a larger part of itself.
 TOLERANCE = 1e-4
 #: Blocks a host if more than this share of its pages is blocked, less the allowed ones; neighbours speak for pages without a rule.
 LIMIT = 0.5
@@ -59,24 +60,29 @@ def rule_and_verdict(host: Column, path: Column, rules: list[Rule]) -> tuple[Col
     return tuple(F.coalesce(*[F.when(r.fits(host, path), F.lit(getattr(r, part))) for r in ranked], none) for part in ("name", "verdict"))
 
 
-def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """``host`` and ``score``, from 0 to 1: each host's own ``seed``, and for its share ``open`` the mean of its neighbours.
+def pagerank_share(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """``host`` and ``share``: how much of the PageRank that reaches a host comes from the seeds, from 0 to 1.
 
-    ``links`` hold ``n`` links of a host ``a`` to a neighbour ``b``.
+    ``links`` hold ``n`` links by which a host ``a`` takes from a host ``b``; ``b``
+    splits its score over all of them. Each host starts with as much as it has
+    such links, and with the part of that which ``seed`` says for the seeds. What a
+    host starts with itself doesn't count for its own share. Hosts that take from none are absent.
     """
-    totals = links.groupBy("a").agg(F.sum("n").alias("total"))
-    shares = stored(links.join(totals, "a").select("a", "b", (F.col("n") / F.col("total")).alias("share")), "link_shares")
-    scores = stored(seeds.select("host", "seed", F.lit(0.0).alias("taken"), F.lit(0.0).alias("change")), "host_scores")
+    gives = links.groupBy(F.col("b").alias("host")).agg(F.sum("n").alias("every"))
+    start = stored(gives.join(seeds, "host").select("host", "every", (F.col("every") * F.col("seed")).alias("own")), "rank_starts")
+    parts = links.join(gives.withColumnRenamed("host", "b"), "b").select("a", "b", (DAMPING * F.col("n") / F.col("every")).alias("part"))
+    parts = stored(parts, "link_parts")
+    ranks = start.select("host", *[F.lit(0.0).alias(name) for name in ("every", "own")])
     change = 1.0
     while change > TOLERANCE:
-        given = scores.select(F.col("host").alias("b"), (F.col("seed") + DAMPING * F.col("taken")).alias("given")).where("given > 0")
-        means = shares.join(given, "b").groupBy(F.col("a").alias("host")).agg(F.sum(F.col("share") * F.col("given")).alias("mean"))
-        taken = F.col("open") * F.coalesce("mean", F.lit(0.0))
-        before = scores.select("host", F.col("taken").alias("before"))
-        step = seeds.join(means, "host", "left").join(before, "host").select("host", "seed", taken.alias("taken"), F.abs(taken - F.col("before")).alias("change"))
-        scores = stored(step, "host_scores")
-        change = scores.agg(F.max("change")).first()[0] or 0.0
-    return scores.select("host", (F.col("seed") + F.col("taken")).alias("score"))
+        before = ranks.select("host", F.col("every").alias("every_before"), F.col("own").alias("own_before"))
+        has = [(F.col(name) + F.coalesce(f"{name}_before", F.lit(0.0))).alias(name) for name in ("every", "own")]
+        given = start.join(before, "host", "left").select(F.col("host").alias("b"), *has)
+        taken = [F.sum(F.col("part") * F.col(name)).alias(name) for name in ("every", "own")]
+        ranks = stored(parts.join(given, "b").groupBy(F.col("a").alias("host")).agg(*taken), "host_ranks")
+        step = F.max((F.col("every") - F.coalesce("every_before", F.lit(0.0))) / F.col("every"))
+        change = ranks.join(before, "host", "left").agg(step).first()[0] or 0.0
+    return ranks.select("host", (F.col("own") / F.col("every")).alias("share"))
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -105,13 +111,11 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     named = links.groupBy(F.col("b").alias("host")).agg(*[(F.sum(v) / F.sum("n")).alias(v) for v in ("allow", "block")])
     seeds = stored(seeds.union(named.join(seeds, "host", "anti")).withColumn("open", 1 - F.col("allow") - F.col("block")), "host_seeds")
     back = links.select(F.col("b").alias("a"), F.col("a").alias("b"), "n")
-    trust = spread(seeds.select("host", "open", F.col("allow").alias("seed")), back)
-    distrust = spread(seeds.select("host", "open", F.col("block").alias("seed")), links)
-    blocked = (
-        distrust.join(trust.withColumnRenamed("score", "trust"), "host")
-        .where(F.col("score") - F.col("trust") > LIMIT)
-        .select("host", F.lit("block").alias("by_links"))
-    )
+    trust = pagerank_share(seeds.select("host", F.col("allow").alias("seed")), back).withColumnRenamed("share", "trust")
+    distrust = pagerank_share(seeds.select("host", F.col("block").alias("seed")), links).withColumnRenamed("share", "distrust")
+    # Links speak for those of a host's pages that no rule is about.
+    surplus = F.col("block") - F.col("allow") + F.col("open") * (F.coalesce("distrust", F.lit(0.0)) - F.coalesce("trust", F.lit(0.0)))
+    blocked = seeds.join(distrust, "host", "left").join(trust, "host", "left").where(surplus > LIMIT).select("host", F.lit("block").alias("by_links"))
     blocked = stored(blocked, "blocked_hosts")
     verdict = F.coalesce("own", "by_links", F.lit("allow"))
     return judged.join(blocked, "host", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"))
