@@ -86,6 +86,22 @@ def test_hot_share_counts_missing_in_denominator(m):
     assert (ins.highest, ins.highest_year, ins.lowest, ins.lowest_year) == (50.0, 2020, 0.0, 2021)
 
 
+def test_month_of_exactly_thirty_degrees_is_not_hot(spark):
+    # Each year's May has a mean of exactly 30, in values that floating sums miss.
+    days = [(29.9, 30.1), (29.7, 30.3), (28.6, 31.4), (29.3, 30.7), (27.9, 32.1)]
+    records = [
+        dict(location_id=0, date=f"5/{2 * i + j + 1}/{year}", temp_mean=value)
+        for year in range(1990, 2020)
+        for i in range(1 + year % 5)
+        for j, value in enumerate(days[(i + year) % 5])
+    ]
+    records.append(dict(location_id=0, date="6/1/1990", temp_mean=30.01))
+    current = current_observations(builders.observations(spark, records))
+    m = ops.monthly_summary(current, builders.stations(spark, [dict(location_id=0, city_name="Alpha")]))
+    hot = {r.year: r.percentage for r in ops.hot_month_share_by_year(m).collect()}
+    assert hot == {1990: 50.0} | {year: 0.0 for year in range(1991, 2020)}
+
+
 def test_extreme_series_lists_filtered_years_only(m):
     got = [tuple(r) for r in ops.extreme_days_by_year(m, district="Alpha").collect()]
     assert got == [(2020, 1)]

@@ -42,7 +42,7 @@ def monthly_summary(current: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(
             F.min("temp_min").alias("_tmin"),
             F.max("temp_max").alias("_tmax"),
-            F.sum("temp_mean").alias("_tmean_s"),
+            F.sum(hundredths(F.col("temp_mean"))).alias("_tmean_s"),
             F.count("temp_mean").alias("_tmean_n"),
             F.sum("wind_speed").alias("_wind_s"),
             F.count("wind_speed").alias("_wind_n"),
@@ -65,7 +65,8 @@ def monthly_summary(current: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(
             F.min("_tmin").alias("min_temperature_c"),
             F.max("_tmax").alias("max_temperature_c"),
-            mean("_tmean_s", "_tmean_n").alias("mean_temperature_c"),
+            # From whole hundredths, so that a mean of exactly 30 is never above 30.
+            F.try_divide(F.sum("_tmean_s"), 100 * F.sum("_tmean_n")).alias("mean_temperature_c"),
             mean("_wind_s", "_wind_n").alias("avg_wind_speed_kmh"),
             mean("_rad_s", "_rad_n").alias("avg_shortwave_radiation_mj_m2"),
             mean("_et_s", "_et_n").alias("avg_evapotranspiration_mm"),
@@ -287,7 +288,8 @@ MONTHLY_SUMMARY_SQL = duck.with_current(
     f"""SELECT s.city_name AS district, CAST(year(c.date) AS INTEGER) AS year,
        CAST(month(c.date) AS INTEGER) AS month,
        min(temp_min) AS min_temperature_c, max(temp_max) AS max_temperature_c,
-       avg(temp_mean) AS mean_temperature_c, avg(wind_speed) AS avg_wind_speed_kmh,
+       sum(CAST(round(temp_mean * 100) AS BIGINT)) / (100.0 * count(temp_mean)) AS mean_temperature_c,
+       avg(wind_speed) AS avg_wind_speed_kmh,
        avg(shortwave_radiation) AS avg_shortwave_radiation_mj_m2,
        avg(evapotranspiration) AS avg_evapotranspiration_mm,
        sum(precipitation_sum) AS precipitation_sum_mm, sum(precipitation_hours) AS precipitation_hours_h,
