@@ -2,24 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlab.session import work_dir
+from weatherlab.sources.current_table import remove_own_folder
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_BLANK = " \t\n\x0b\x0c\r"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Spark then removes a query's shuffle files once it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """``df`` written as Parquet under the cluster's shared folder and read back.
 
     This cuts the lineage: what reads the result survives lost executors
-    without repeating the work before it.
+    without repeating the work before it, whose shuffle files are removed.
+    The table's folder is added to ``made``, for :func:`remove_tables`.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    if made is not None:
+        made.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_tables(spark: SparkSession, made: list[str]) -> None:
+    """Remove tables that :func:`stored` wrote in this run and nothing reads any more."""
+    while made:
+        remove_own_folder(spark, made.pop())
 
 
 def text_hash(text: str | Column = "text") -> Column:

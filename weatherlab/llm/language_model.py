@@ -1,44 +1,48 @@
-"""Log-probabilities of texts under a backoff n-gram model.
+"""Log-probabilities of texts under a backoff n-gram model, by a weighted automaton.
 
 The model has every word of the training texts and every longer n-gram that
 occurs in them at least twice. A word's probability is that of the longest
 n-gram in the model that it ends; each word of history that has to be dropped
 for that costs the history's backoff weight. Written as a sum, each n-gram adds
 one fixed value wherever it occurs: what it changes against the n-gram one word
-shorter. So a text's score is the sum of the values of its n-grams.
+shorter.
 
-The values are too many to hold in memory, so they are joined to the texts that
-use them. In memory are only those of n-grams that make up at least a fixed
-share of the corpus, and one bit table of fixed size that tells most n-grams
-outside the model from those in it, to spare their join.
+N-grams that make up at least a fixed share of the corpus are the states of an
+automaton. A state's failure arc leads to the n-gram one word shorter, and its
+weight is the sum of the values along these arcs. Texts are read from left to
+right: the state is carried from word to word, and the weights of the states
+add up to the score. Many stretches of text are read side by side.
+
+All other n-grams are too many for memory, so their values are joined to the
+texts that use them. One bit table of fixed size tells most n-grams outside the
+model from those in it, to spare their join.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherlab.llm.common import stored
+from weatherlab.llm.common import remove_tables, stored
+from weatherlab.llm.keys import WordKeys, marked, marks_of
 
-#: Values of words with at least this share of all tokens are held in memory: a million at most.
-WORD_SHARE = 1e-6
-#: The same for longer n-grams: a hundred thousand of each length at most.
-NGRAM_SHARE = 1e-5
+#: N-grams with at least this share of all tokens are states of the automaton: two million of each length at most.
+STATE_SHARE = 5e-7
+#: Words of a text that are read one after another; other stretches are read beside them.
+STRETCH = 64
 #: Longer n-grams are in the model from this count on, at any corpus size.
 LEAST = 2
 DISCOUNT = 0.5
 #: The token after a text's last word, which no word equals. It also stands before the first one.
 END = b""
 FLUSH_WORDS = 500_000
-#: The bit table has 2 to the power of this many bits.
-MARK_BITS = 28
 TURN = 23
 
 
@@ -47,22 +51,6 @@ def tokens_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-class Keys(dict):
-    """64-bit keys of words, kept for the words met last."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > FLUSH_WORDS:
-            self.clear()
-        key = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
-        if len(word) < 100:
-            self[word] = key
-        return key
-
-    def of(self, tokens: list[bytes]) -> np.ndarray:
-        """Keys of a text's tokens after an end."""
-        return np.fromiter(map(self.__getitem__, [END, *tokens]), np.int64, len(tokens) + 1)
-
-
 def longer(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Keys of the n-grams made of a history and one more word."""
     bits = history.view(np.uint64)
@@ -74,19 +62,61 @@ def longer_key(history: Column, word: Column) -> Column:
     return F.shiftleft(history, TURN).bitwiseOR(F.shiftrightunsigned(history, 64 - TURN)).bitwiseXOR(word)
 
 
-def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    cells = keys.view(np.uint64) >> np.uint64(64 - MARK_BITS)
-    return (marks[cells >> np.uint64(6)] >> (cells & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def marks_of(keys: DataFrame) -> np.ndarray:
-    """A bit table in which all of ``key`` are marked, and few others as long as it isn't full."""
-    cells = keys.select(F.shiftrightunsigned("key", 64 - MARK_BITS).alias("cell"))
-    bits = cells.groupBy(F.shiftright("cell", 6).alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(cell & 63 AS int)))").alias("bits"))
-    found = bits.toArrow()
-    marks = np.zeros(1 << MARK_BITS - 6, np.int64)
-    marks[found["place"].to_numpy()] = found["bits"].to_numpy()
-    return marks.view(np.uint64)
+@dataclass
+class Automaton:
+    """States in the order of their n-grams' keys; the last one is the root, which stands for no word."""
+
+    keys: np.ndarray
+    failure: np.ndarray
+    length: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, states: pa.Table) -> Automaton:
+        """From n-grams' ``key``, ``suffix`` (key without the first word), ``length`` and what they add: ``value``, ``base`` and ``known``.
+
+        With an n-gram, the table has all shorter ones in it.
+        """
+        states = states.sort_by("key")
+        keys, suffix, length = (states[name].to_numpy() for name in ("key", "suffix", "length"))
+        weights = np.stack([np.append(states[name].to_numpy(), 0.0) for name in ("value", "base", "known")], axis=1)
+        failure = np.append(np.where(length > 1, np.searchsorted(keys, suffix), len(keys)), len(keys))
+        for n in (2, 3):
+            own = np.flatnonzero(length == n)
+            weights[own] += weights[failure[own]]
+        return cls(keys, failure.astype(np.int32), np.append(length, 0).astype(np.int8), weights)
+
+    def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The states after one more word each: the longest n-gram that it ends."""
+        root = len(self.keys)
+        found = np.full(len(states), root, np.int32)
+        if not root:
+            return found
+        # The longest n-grams have no longer ones.
+        states = np.where(self.length[states] == 3, self.failure[states], states)
+        waiting = np.arange(len(states))
+        while len(waiting):
+            history, word = states[waiting], words[waiting]
+            key = np.where(history == root, word, longer(self.keys[np.minimum(history, root - 1)], word))
+            at = np.minimum(np.searchsorted(self.keys, key), root - 1)
+            hit = (self.keys[at] == key) & (self.length[at] == self.length[history] + 1)
+            found[waiting[hit]] = at[hit]
+            waiting = waiting[~hit & (history != root)]
+            states[waiting] = self.failure[states[waiting]]
+        return found
+
+    def read(self, words: np.ndarray) -> np.ndarray:
+        """The state after each word. Each stretch starts two words early, which settle its first state."""
+        lanes = -(-len(words) // STRETCH)
+        padded = np.zeros(lanes * STRETCH + 2, np.int64)
+        padded[2 : len(words) + 2] = words
+        states = np.full(lanes, len(self.keys), np.int32)
+        found = np.empty((lanes, STRETCH), np.int32)
+        for i in range(STRETCH + 2):
+            states = self.step(states, padded[i:][::STRETCH][:lanes])
+            if i >= 2:
+                found[:, i - 2] = states
+        return found.ravel()[: len(words)]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -94,7 +124,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
-            keys, sizes = Keys().of(list(seen))[1:], list(seen.values())
+            keys, sizes = WordKeys().of(list(seen)), list(seen.values())
             seen.clear()
             return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes, pa.int64())], ["key", "n"])
 
@@ -117,11 +147,11 @@ def count_longer(docs: DataFrame, marks: np.ndarray | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = Keys()
+        keys = WordKeys()
         for batch in batches:
             histories, words = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for text in batch.column("text").cast(pa.binary()):
-                word = keys.of(tokens_of(text.as_py()))
+                word = keys.of([END, *tokens_of(text.as_py())])
                 history, word = word[:-1], word[1:]
                 if shared.value is not None:
                     pairs = longer(history, word)
@@ -145,33 +175,38 @@ def backoff_weights(grams: DataFrame) -> DataFrame:
 
 
 def model_values(training: DataFrame, words: DataFrame, scale: float) -> DataFrame:
-    """Per n-gram of the model: ``key``, its number ``n``, ``is_word``, and the ``value`` that it adds to a score.
+    """Per n-gram of the model: ``key``, ``suffix`` (key without the first word), ``length``, its number ``n``, and the ``value`` that it adds to a score.
 
     Words have theirs without ``scale``, the logarithm by which word counts are divided.
     """
+    made: list[str] = []
     p = (F.col("n") - DISCOUNT) / F.col("total")
     totals = words.select(F.col("key").alias("history"), F.col("n").alias("total"))
     alone = words.select(F.col("key").alias("word"), ((F.col("n") + 1) / 10**scale).alias("below"))
-    pairs = stored(count_longer(training), "word_pairs")
-    pairs = stored(pairs.join(totals, "history").join(alone, "word").withColumn("p", p).drop("total"), "pair_odds")
+    pairs = count_longer(training).join(totals, "history").join(alone, "word").withColumn("p", p).drop("total")
+    pairs = stored(pairs, "pair_odds", made)
 
-    triples = stored(count_longer(training, marks_of(pairs)), "word_triples")
+    triples = count_longer(training, marks_of(pairs))
     totals = pairs.select(F.col("key").alias("history"), F.col("n").alias("total"), F.col("word").alias("middle"))
     ends = pairs.select(F.col("key").alias("end"), F.col("p").alias("below"))
     triples = triples.join(totals, "history").withColumn("end", longer_key(F.col("middle"), F.col("word"))).join(ends, "end")
-    triples = stored(triples.select("key", "history", "n", "below", p.alias("p")), "triple_odds")
+    triples = stored(triples.select("key", "history", F.col("end").alias("suffix"), "n", "below", p.alias("p")), "triple_odds", made)
 
-    after_one, after_two = stored(backoff_weights(pairs), "word_backoff"), stored(backoff_weights(triples), "pair_backoff")
+    after_one, after_two = stored(backoff_weights(pairs), "word_backoff", made), stored(backoff_weights(triples), "pair_backoff", made)
     own = F.coalesce("backoff", F.lit(0.0))
     gain = F.log10(F.col("p") / F.col("below")) - F.col("dropped")
 
     def gains(grams: DataFrame, weights: DataFrame) -> DataFrame:
-        return grams.join(weights.select(F.col("key").alias("history"), F.col("backoff").alias("dropped")), "history").select("key", "n", gain.alias("gain"))
+        return grams.join(weights.select(F.col("key").alias("history"), F.col("backoff").alias("dropped")), "history").select("key", "suffix", "n", gain.alias("gain"))
 
-    no, yes = F.lit(False).alias("is_word"), F.lit(True).alias("is_word")
-    values = words.join(after_one, "key", "left").select("key", "n", yes, (F.log10(F.col("n") + 1) + own).alias("value"))
-    values = values.union(gains(pairs, after_one).join(after_two, "key", "left").select("key", "n", no, (F.col("gain") + own).alias("value")))
-    return stored(values.union(gains(triples, after_two).select("key", "n", no, "gain")), "ngram_values")
+    def rows(grams: DataFrame, length: int, value: Column) -> DataFrame:
+        return grams.select("key", "suffix", F.lit(length).alias("length"), "n", value.alias("value"))
+
+    values = rows(words.withColumn("suffix", F.lit(0).cast("long")).join(after_one, "key", "left"), 1, F.log10(F.col("n") + 1) + own)
+    values = values.union(rows(gains(pairs.withColumnRenamed("word", "suffix"), after_one).join(after_two, "key", "left"), 2, F.col("gain") + own))
+    values = stored(values.union(rows(gains(triples, after_two), 3, F.col("gain"))), "ngram_values")
+    remove_tables(training.sparkSession, made)
+    return values
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -189,30 +224,44 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = math.log10(total + distinct + 1)
     values = model_values(training, words, scale)
-    values = values.select("key", "value", F.when(F.col("is_word"), F.log10(F.col("n") + 1)).otherwise(0.0).alias("base"), F.col("is_word").cast("long").alias("known"), "n")
-    frequent = F.col("n") >= total * F.when(F.col("known") == 1, WORD_SHARE).otherwise(NGRAM_SHARE)
-    held = values.where(frequent).drop("n").toArrow().sort_by("key")
-    held = [held[name].to_numpy() for name in ("key", "value", "base", "known")]
-    shared = docs.sparkSession.sparkContext.broadcast((marks_of(values), held))
+    is_word = F.col("length") == 1
+    values = values.select("*", F.when(is_word, F.log10(F.col("n") + 1)).otherwise(0.0).alias("base"), is_word.cast("long").alias("known"))
+    frequent = F.col("n") >= total * STATE_SHARE
+    shared = docs.sparkSession.sparkContext.broadcast((marks_of(values), Automaton.of(values.where(frequent).drop("n").toArrow())))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, (marks, (known_keys, *sums)) = Keys(), shared.value
+        keys, (marks, automaton) = WordKeys(), shared.value
         for batch in batches:
-            rows, rare = [], []
-            for text in batch.column("text").cast(pa.binary()):
-                word = keys.of(tokens_of(text.as_py()))
-                pairs = longer(word[:-1], word[1:])
-                used = np.concatenate([word[1:], pairs, longer(pairs[:-1], word[2:])])
-                used = used[marked(marks, used)]
-                at = np.searchsorted(known_keys, used)
-                found = known_keys[np.minimum(at, len(known_keys) - 1)] == used if len(known_keys) else np.zeros(len(used), bool)
-                rows.append((len(word) - 1, *(column[at[found]].sum() for column in sums)))
-                rare.append(np.unique(used[~found], return_counts=True))
-            sizes, scores, alone, known = zip(*rows) if rows else [()] * 4
-            ends = np.cumsum([0, *(len(k) for k, _ in rare)]).astype(np.int32)
-            lists = [np.concatenate([np.empty(0, np.int64), *(r[i] for r in rare)]) for i in (0, 1)]
-            columns = [pa.array(sizes, pa.int64()), pa.array(scores, pa.float64()), pa.array(alone, pa.float64()), pa.array(known, pa.int64())]
-            columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(lists[0])), pa.ListArray.from_arrays(pa.array(ends), pa.array(lists[1].astype(np.int32)))]
+            texts = [keys.of([END, *tokens_of(text.as_py())]) for text in batch.column("text").cast(pa.binary())]
+            if not texts:
+                continue
+            ends = np.cumsum([len(t) for t in texts])
+            starts = np.append(0, ends[:-1])
+            word = np.concatenate(texts)
+            owner = np.repeat(np.arange(len(texts)), ends - starts)
+            # Two zeros before each text, which no n-gram has, keep it apart from the one before.
+            places = np.arange(len(word)) + 2 * owner
+            apart = np.zeros(places[-1] + 1, np.int64)
+            apart[places] = word
+            states = automaton.read(apart)[places]
+            weights, length = automaton.weights[states], automaton.length[states]
+            # The end before a text is history only.
+            weights[starts] = 0
+            sums = np.add.reduceat(weights, starts)
+
+            at = np.arange(len(word)) - starts[owner]
+            pairs = longer(word[:-1], word[1:])
+            rare = [(word, at > 0, 1), (np.append(0, pairs), at > 0, 2), (np.concatenate([[0, 0], longer(pairs[:-1], word[2:])]), at > 1, 3)]
+            used = [np.flatnonzero(inside & (length < n)) for _, inside, n in rare]
+            key, owner = np.concatenate([k[u] for (k, _, _), u in zip(rare, used)]), np.concatenate([owner[u] for u in used])
+            known = marked(marks, key)
+            order = np.lexsort((key[known], owner[known]))
+            key, owner = key[known][order], owner[known][order]
+            first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[: len(key)])
+            times = np.diff(np.append(first, len(key))).astype(np.int32)
+            offsets = pa.array(np.searchsorted(owner[first], np.arange(len(texts) + 1)).astype(np.int32))
+            columns = [pa.array(ends - starts - 1), pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.array(sums[:, 2].astype(np.int64))]
+            columns += [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (key[first], times)]
             names = ["n_tokens", "score", "base_score", "n_known", "rare", "times"]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *columns], ["doc_id", "held_out", *names])
 
