@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weatherlab.llm.common import shuffles_removed
+
 #: So many words are kept with their keys.
 CACHED_WORDS = 500_000
 #: A bit table has 2 to the power of this many bits.
@@ -43,7 +45,8 @@ def marks_of(keys: DataFrame) -> np.ndarray:
     """The bit table for column ``key``: always of one size, however many keys there are."""
     cells = keys.select(F.shiftrightunsigned("key", 64 - MARK_BITS).alias("cell"))
     bits = cells.groupBy(F.shiftright("cell", 6).alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(cell & 63 AS int)))").alias("bits"))
-    found = bits.toArrow()
+    with shuffles_removed(keys.sparkSession):
+        found = bits.toArrow()
     marks = np.zeros(1 << MARK_BITS - 6, np.int64)
     marks[found["place"].to_numpy()] = found["bits"].to_numpy()
     return marks.view(np.uint64)

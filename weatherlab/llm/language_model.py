@@ -174,10 +174,10 @@ def backoff_weights(grams: DataFrame) -> DataFrame:
     return grams.groupBy(F.col("history").alias("key")).agg(F.log10(rest[0] / rest[1]).alias("backoff"))
 
 
-def model_values(training: DataFrame, words: DataFrame, scale: float) -> DataFrame:
-    """Per n-gram of the model: ``key``, ``suffix`` (key without the first word), ``length``, its number ``n``, and the ``value`` that it adds to a score.
+def model_values(training: DataFrame, words: DataFrame, scale: float, least: float) -> DataFrame:
+    """Per n-gram of the model: ``key``, ``length``, its number ``n``, and the ``value`` that it adds to a score.
 
-    Words have theirs without ``scale``, the logarithm by which word counts are divided.
+    Those with a number of at least ``least`` also have their ``suffix``, the key without the first word. Words have theirs without ``scale``, the logarithm by which word counts are divided.
     """
     made: list[str] = []
     p = (F.col("n") - DISCOUNT) / F.col("total")
@@ -200,7 +200,8 @@ def model_values(training: DataFrame, words: DataFrame, scale: float) -> DataFra
         return grams.join(weights.select(F.col("key").alias("history"), F.col("backoff").alias("dropped")), "history").select("key", "suffix", "n", gain.alias("gain"))
 
     def rows(grams: DataFrame, length: int, value: Column) -> DataFrame:
-        return grams.select("key", "suffix", F.lit(length).alias("length"), "n", value.alias("value"))
+        suffix = F.when(F.col("n") >= least, F.col("suffix")).alias("suffix")
+        return grams.select("key", suffix, F.lit(length).alias("length"), "n", value.alias("value"))
 
     values = rows(words.withColumn("suffix", F.lit(0).cast("long")).join(after_one, "key", "left"), 1, F.log10(F.col("n") + 1) + own)
     values = values.union(rows(gains(pairs.withColumnRenamed("word", "suffix"), after_one).join(after_two, "key", "left"), 2, F.col("gain") + own))
@@ -223,7 +224,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     words = stored(count_words(training), "word_counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = math.log10(total + distinct + 1)
-    values = model_values(training, words, scale)
+    values = model_values(training, words, scale, total * STATE_SHARE)
     is_word = F.col("length") == 1
     values = values.select("*", F.when(is_word, F.log10(F.col("n") + 1)).otherwise(0.0).alias("base"), is_word.cast("long").alias("known"))
     frequent = F.col("n") >= total * STATE_SHARE
@@ -273,7 +274,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     uses = read_texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("use")).select("row", F.col("use.rare").alias("key"), "use.times")
     sums = [F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in ("value", "base", "known")]
-    by_row = uses.join(values.where(~frequent), "key").groupBy("row").agg(*sums)
+    by_row = stored(uses.join(values.where(~frequent), "key").groupBy("row").agg(*sums), "rare_sums")
 
     def with_rare(column: str, name: str) -> Column:
         return F.col(column) + F.coalesce(f"rare_{name}", F.lit(0))
