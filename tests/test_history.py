@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.compare import assert_same_rows
-from weatherlab.operators import dashboard, history
+from weatherlab.operators import dashboard, history, neighbours
 from weatherlab.plans import dashboard as dashboard_plans
 from weatherlab.plans import history as plans
 from weatherlab.sources.tables import read_observations
@@ -17,6 +17,9 @@ CASES = [
     (plans.district_climate_trends, history.DISTRICT_CLIMATE_TRENDS_SQL),
     (plans.district_history_summary, history.DISTRICT_HISTORY_SUMMARY_SQL),
     (plans.district_rainfall_streaks, history.DISTRICT_RAINFALL_STREAKS_SQL),
+    (plans.values_known_on, history.VALUES_KNOWN_ON_SQL),
+    (plans.day_of_year_norms, history.DAY_OF_YEAR_NORMS_SQL),
+    (plans.station_neighbour_estimates, neighbours.STATION_NEIGHBOUR_ESTIMATES_SQL),
     (dashboard_plans.overview_kpis_all_selections, dashboard.OVERVIEW_KPIS_ALL_SELECTIONS_SQL),
 ]
 

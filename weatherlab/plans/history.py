@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherlab.operators import history as ops
+from weatherlab.operators import levels, neighbours
 from weatherlab.plans.base import current, stations
-from weatherlab.sources.tables import read_station_districts
+from weatherlab.sources.tables import read_observations, read_station_districts
 
 
 def district_climate_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +25,23 @@ def district_rainfall_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_water_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.station_water_deficit(current(spark, data_dir, ["precipitation_sum", "evapotranspiration"]))
+
+
+def values_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.values_known_on(read_observations(spark, data_dir), stations(spark, data_dir))
+
+
+def day_of_year_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.day_of_year_norms(current(spark, data_dir, ["temp_mean", "precipitation_sum"]), stations(spark, data_dir))
+
+
+def station_neighbour_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbours.station_neighbour_estimates(current(spark, data_dir, ["temp_mean"]), stations(spark, data_dir))
+
+
+def station_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.station_break_points(current(spark, data_dir, ["temp_mean"]))
+
+
+def robust_station_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.robust_station_trends(current(spark, data_dir, ["temp_mean"]))
