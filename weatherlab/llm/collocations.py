@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherlab.llm.common import stored
@@ -33,7 +34,10 @@ UNKNOWN_LANGUAGE = "und"
 PIECE_END = b"\xff"
 PIECE_BYTES = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256))
 #: Keys are counted within a task in stretches of so many.
-STRETCH = 4_000_000
+STRETCH = 2_000_000
+#: Python workers take so many texts at a time, and send so many counts.
+BATCH_TEXTS = "1000"
+SLICE_COUNTS = 100_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -61,6 +65,22 @@ def merged(phrases: np.ndarray) -> np.ndarray:
     return np.append(np.where((phrases[:-1] != 0) & (phrases[1:] != 0), longer, 0), 0)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Python workers that start within this block take few texts at a time: a text's occurrences fill more memory than the text."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, BATCH_TEXTS)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, size) for start in range(0, batch.num_rows, size))
+
+
 def counted(rows: DataFrame, occurrences: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int) -> DataFrame:
     """``key`` and number ``n`` of the phrases that occur at least so often."""
 
@@ -77,9 +97,9 @@ def counted(rows: DataFrame, occurrences: Callable[[pa.RecordBatch], Iterator[np
                 held.append(keys[keys != 0])
                 waiting += len(held[-1])
                 if waiting > STRETCH:
-                    yield flush()
+                    yield from slices(flush(), SLICE_COUNTS)
                     waiting = 0
-        yield flush()
+        yield from slices(flush(), SLICE_COUNTS)
 
     return rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -100,17 +120,18 @@ def frequent_words(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, D
     marks = docs.sparkSession.sparkContext.broadcast(marks_of(counts))
 
     def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = WordKeys()
+        keys, seen = WordKeys(), set()
         for batch in batches:
             phrases, sizes, names = [], [], {}
             for lang, tokens, found in tokenised(batch, keys):
                 sizes.append(np.count_nonzero(found))
                 found = np.where(marked(marks.value, found), found, 0)
                 for key, at in zip(*(x.tolist() for x in np.unique(found, return_index=True))):
-                    if key and key not in names:
+                    if key and key not in seen:
+                        seen.add(key)
                         names[key] = (lang, tokens[at].decode())
                 phrases.append(found)
-            # The names of the batch's words go with its first row.
+            # The names of words that the task meets for the first time go with the batch's first row.
             named = [[{"key": k, "lang": lang, "word": word} for k, (lang, word) in names.items()], *[[]] * len(sizes)][: len(sizes)]
             ends = np.cumsum([0, *map(len, phrases)]).astype(np.int32)
             kind = pa.list_(pa.struct({"key": pa.int64(), "lang": pa.string(), "word": pa.string()}))
@@ -145,6 +166,7 @@ def frequent_longer(relation: DataFrame, shorter: DataFrame, least: int) -> tupl
     marks = relation.sparkSession.sparkContext.broadcast(marks_of(counts))
 
     def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.int64)
         for batch in batches:
             column = batch.column("phrases")
             before = column.flatten().to_numpy()
@@ -152,7 +174,9 @@ def frequent_longer(relation: DataFrame, shorter: DataFrame, least: int) -> tupl
             longer[~marked(marks.value, longer)] = 0
             ends = np.append(0, np.cumsum(column.value_lengths().to_numpy())).astype(np.int32)
             keys, at = np.unique(longer, return_index=True)
-            keys, at = keys[keys != 0], at[keys != 0]
+            new = (keys != 0) & ~np.isin(keys, seen)
+            keys, at = keys[new], at[new]
+            seen = np.concatenate([seen, keys])
             named = pa.StructArray.from_arrays([pa.array(keys), pa.array(before[at]), pa.array(before[at + 1])], ["key", "a", "b"])
             places = np.full(len(ends), len(keys), np.int32)
             places[0] = 0
@@ -194,15 +218,18 @@ def collocations(docs: DataFrame, least: int = LEAST_TIMES, max_words: int = MAX
     each time. Without frequent phrases the result has no rows.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    relation, shorter, totals = frequent_words(texts, least)
+    with small_batches(docs.sparkSession):
+        relation, words, totals = frequent_words(texts, least)
+        found = [words]
+        while len(found) < max_words:
+            relation, phrases = frequent_longer(relation, found[-1], least)
+            found.append(phrases)
     scored, absorbed = [], []
-    for size in range(2, max_words + 1):
-        relation, phrases = frequent_longer(relation, shorter, least)
+    for size, phrases in enumerate(found[1:], 2):
         cut = phrases.join(totals, "lang").withColumn("cut", weakest_cut(size, F.col("total")))
         scored.append(cut.select("key", "lang", "phrase", F.col("n").alias("a"), "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"))
         for part, numbers in (("a", "heads"), ("b", "tails")):
             absorbed.append(phrases.where(F.col("n") >= F.element_at(numbers, -2)).select(F.col(part).alias("key")))
-        shorter = phrases
     everything, inner = scored[0], absorbed[0]
     for more in scored[1:]:
         everything = everything.union(more)
