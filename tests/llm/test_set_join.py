@@ -1,9 +1,12 @@
+import os
 import random
 
 import pytest
 
 from tests.llm.rows import WORDS, documents, odd_documents, prose
 from weatherlab.llm import set_join as s
+from weatherlab.session import shared_dir
+from weatherlab.sources.current_table import names_in
 
 
 def shingle_set(text, size=5):
@@ -64,3 +67,16 @@ def test_odd_rows(spark):
     by_id = {r.doc_id: (r.n_shingles, r.component_id) for r in found}
     assert all(by_id[i] == (0, i) for i in (-1, -2, -3, -4)) and by_id[-7] == (1, -7)
     assert s.similar_documents(docs.limit(0)).collect() == []
+
+
+def test_full_sets_leave_the_disk(spark):
+    """Full sets and the sketches with their elements are removed as soon as nothing reads them."""
+
+    def tables():
+        return {name for name in names_in(spark, os.path.join(shared_dir(spark), "weatherlab")) if name.startswith(("full_sets", "shingle_sketches"))}
+
+    s.similar_documents(documents(spark, {0: "amber"})).collect()
+    before = tables()
+    found = s.similar_documents(documents(spark, copies(40))).collect()
+    assert len(found) == 40
+    assert tables() == before
