@@ -79,6 +79,16 @@ def test_validated_and_quarantined_split(spark):
     assert ops.quarantined_rows(flagged).count() == 5
 
 
+def test_copies_are_counted_without_grouping_all_whole_rows(spark):
+    """Zeros of either sign and NaNs are equal; rows without any possible copy are left out before whole rows are grouped."""
+    day = dict(location_id=1, date="1/1/2020", ingested_at=builders.BASE_TIME)
+    values = [0.0, -0.0, float("nan"), float("nan"), None, None, None, 1.0, 2.0]
+    obs = builders.observations(spark, [day | dict(temp_max=v) for v in values])
+    counts = ops.validation_counts(ops.flag_observations(obs, builders.stations(spark, [dict(location_id=1, city_name="A")])))
+    assert {r.rule: r.row_count for r in counts.collect()}["duplicate_row"] == 4
+    assert "LeftSemi" in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _exact_quantile(values, q):
     values = sorted(values)
     k = max(1, math.ceil(q * len(values) - 1e-9))
