@@ -1,6 +1,7 @@
 """Learned operators: language ID, toxicity and the language model."""
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -89,6 +90,15 @@ class Backoff:
         return left / below * self.p(history[1:], word)
 
 
+def test_copies_of_the_model_leave_the_disk(spark):
+    """Bit tables and the automaton are sent to tasks as files, which go once the texts are read."""
+    folder = spark.sparkContext._temp_dir
+    before = set(os.listdir(folder))
+    found = language_model.score_texts(documents(spark, {i: prose(i, 20) for i in range(8)}), F.lit(False))
+    assert set(os.listdir(folder)) <= before
+    assert found.count() == 8
+
+
 @pytest.mark.parametrize("share", [language_model.STATE_SHARE, 1e-3, 2.0])
 def test_every_repeated_ngram_counts(spark, monkeypatch, share):
     # With a larger share, fewer n-grams are states and more are joined.
