@@ -54,6 +54,22 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.predicted for r in unlabelled} == {0}
 
 
+def test_toxicity_is_learned_from_all_texts(spark, monkeypatch):
+    rng = random.Random(5)
+    marks = ["".join(rng.choice("bdfghjkprtz") for _ in range(9)) for _ in range(2000)]  # made-up insults, each in six texts
+    texts = {i: invented("xa", i, 6) + (f" {marks[i // 2 % 2000]} " if i % 2 else " ") + invented("xa", -i, 3) for i in range(24000)}
+    docs = documents(spark, texts, "xa")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    fresh = documents(spark, {i: f"{invented('xa', f'new{i}', 8)} {marks[i // 2] if i % 2 else ''}" for i in range(4000)}, "xa")
+    monkeypatch.setattr(toxicity, "CHARS_PER_COPY", 600_000, raising=False)
+    languages = language_id.fit_languages(docs)
+    model = toxicity.fit_toxicity(docs, labels, languages)
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(fresh, model).collect()}
+    assert sum((score >= toxicity.TOXIC_SCORE) == bool(i % 2) for i, score in scores.items()) >= 0.98 * len(scores)
+    dealt_otherwise = toxicity.fit_toxicity(docs.repartition(7), labels.repartition(3), languages)
+    assert {r.doc_id: r.score for r in toxicity.toxicity_scores(fresh, dealt_otherwise).collect()} == scores
+
+
 def test_scores_by_word_counts_and_by_the_model(spark):
     docs = documents(spark, {i: prose(i, 30) for i in range(80)}).union(odd_documents(spark))
     held_out = in_fold("doc_id", 7, 2)
