@@ -1,7 +1,10 @@
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark import SparkContext
+
 from tests.llm.rows import WORDS, documents, odd_documents
 from weatherlab.llm import collocations as c
 
@@ -60,3 +63,24 @@ def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert c.collocations(docs, least=1000).collect() == [] and c.collocations(docs.limit(0)).collect() == []
     assert {r.lang for r in c.collocations(docs, least=20).collect()} == {"en"}
+
+
+def test_copies_of_bit_tables_and_read_occurrences_are_removed(spark, monkeypatch):
+    sent, tables = [], []
+    send, store = SparkContext.broadcast, c.stored
+
+    def sending(context, value):
+        sent.append(send(context, value))
+        return sent[-1]
+
+    def storing(df, name, made=None):
+        found = store(df, name, made)
+        tables.append((name, found.inputFiles()[0].removeprefix("file:")))
+        return found
+
+    monkeypatch.setattr(SparkContext, "broadcast", sending)
+    monkeypatch.setattr(c, "stored", storing)
+    c.collocations(documents(spark, dict(enumerate(made_up_texts(50)))), least=9, max_words=3)
+    assert len(sent) == 3 and not any(os.path.exists(b._path) for b in sent)
+    left = {name for name, path in tables if os.path.exists(path)}
+    assert left == {"named_words", "language_words", "named_phrases"}
