@@ -70,10 +70,10 @@ def test_odd_rows(spark):
 
 
 def test_full_sets_leave_the_disk(spark):
-    """Full sets and the sketches with their elements are removed as soon as nothing reads them."""
+    """Full sets, the sketches with their elements and the lengths of lists are removed as soon as nothing reads them."""
 
     def tables():
-        return {name for name in names_in(spark, os.path.join(shared_dir(spark), "weatherlab")) if name.startswith(("full_sets", "shingle_sketches"))}
+        return {name for name in names_in(spark, os.path.join(shared_dir(spark), "weatherlab")) if name.startswith(("full_sets", "shingle_sketches", "shared_lists"))}
 
     s.similar_documents(documents(spark, {0: "amber"})).collect()
     before = tables()
