@@ -52,6 +52,22 @@ def test_equals_plain_counting(spark, monkeypatch):
     assert any(len(r.phrase.split()) == 5 for r in found)
 
 
+def test_one_part_tells_what_a_phrase_is_made_of(spark, monkeypatch):
+    told, store = [], c.stored
+
+    def storing(df, name, made=None):
+        found = store(df, name, made)
+        if name in ("frequent_phrases", "phrase_occurrences"):
+            told.append(found.count() if name == "frequent_phrases" else found.select(c.F.inline("named")).count())
+        return found
+
+    monkeypatch.setattr(c, "stored", storing)
+    texts = made_up_texts(300)
+    found = c.collocations(documents(spark, dict(enumerate(texts))).repartition(7), least=9, max_words=3, top=60)
+    assert [tuple(r)[1:] for r in found.orderBy("rank").collect()] == expected(texts, 9, 3, 60)
+    assert told[0] == told[1] > 0 and told[2] == told[3] > 0
+
+
 def test_products_beyond_64_bits_are_exact(spark):
     big = 3_000_000_000_000
     row = spark.createDataFrame([(big - 1, 7 * big, [big, big - 1], [big + 1, big - 1])], "n long, total long, heads array<long>, tails array<long>")
