@@ -80,3 +80,21 @@ def test_full_sets_leave_the_disk(spark):
     found = s.similar_documents(documents(spark, copies(40))).collect()
     assert len(found) == 40
     assert tables() == before
+
+
+def test_groups_are_formed_without_full_sets(spark, monkeypatch):
+    """Slices of the sets are compared one after another; the sets themselves are gone before links are followed."""
+    seen, group = [], s.connected_components
+
+    def full_sets():
+        return {name for name in names_in(spark, os.path.join(shared_dir(spark), "weatherlab")) if name.startswith("full_sets")}
+
+    def grouping(links):
+        seen.append(full_sets())
+        return group(links)
+
+    s.similar_documents(documents(spark, {0: "amber"})).collect()
+    before = full_sets()
+    monkeypatch.setattr(s, "connected_components", grouping)
+    s.similar_documents(documents(spark, copies(40))).collect()
+    assert seen and all(names == before for names in seen)
