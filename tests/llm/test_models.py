@@ -135,3 +135,17 @@ def test_every_repeated_ngram_counts(spark, monkeypatch, share):
         padded = [b"", *words[i]]
         expected = sum(math.log10(model.p(tuple(padded[max(0, k - 2) : k]), padded[k])) for k in range(1, len(padded)))
         assert abs(found[i] - expected) < 1e-6
+
+
+def test_model_reads_texts_in_small_batches(spark, monkeypatch):
+    """A worker holds several tables per word of its batch."""
+    size, sizes, store = "spark.sql.execution.arrow.maxRecordsPerBatch", {}, language_model.stored
+
+    def storing(df, name, made=None):
+        sizes[name] = int(spark.conf.get(size))
+        return store(df, name, made)
+
+    monkeypatch.setattr(language_model, "stored", storing)
+    before = spark.conf.get(size)
+    language_model.score_texts(documents(spark, {i: prose(i, 20) for i in range(8)}), F.lit(False))
+    assert sizes["read_texts"] <= 1000 and spark.conf.get(size) == before
